@@ -14,10 +14,13 @@ from martlens.functions.expressions import month_start, ratio
 from martlens.functions.sql_text import FACT_SQL, PERSON_LABELS_SQL, PRODUCT_VERSIONS_SQL, exact_ratio_sql
 from martlens.operators.categories import _category_running_totals, category_repeat_counts
 from martlens.operators.growth import REVENUE, monthly_revenue_orders
-from martlens.operators.persons import repeat_buckets, repeat_customer_rows, revenue_by_customer_id
+from martlens.operators.persons import REPEAT_BUCKETS_SQL, repeat_buckets, repeat_customer_rows, revenue_by_customer_id
 
 EXTRACT_NAMES = ("executive_kpis", "monthly_growth", "repeat_timing", "category_repeat_extract", "category_pareto")
 
+# Same rows as the repeat-bucket histogram.
+REPEAT_TIMING_SQL = REPEAT_BUCKETS_SQL
+
 EXECUTIVE_KPIS_SQL = f"""
 WITH f AS ({FACT_SQL}),
 rev AS (SELECT SUM(item_revenue) AS total_revenue FROM f),
