@@ -284,18 +284,38 @@ def purchase_days(orders: DataFrame, customers: DataFrame) -> DataFrame:
     bounded by the calendar, however many orders a person has.
     """
     days = _dated_pairs(orders, customers).groupBy(PERSON, "purchase_date").agg(F.count("*").alias("purchases"))
+    return with_first_date(days)
+
+
+def with_first_date(days: DataFrame) -> DataFrame:
+    """Add each person's first purchase date to ``(customer_unique_id, purchase_date, purchases)`` rows."""
     return days.withColumn("first_date", F.min("purchase_date").over(Window.partitionBy(PERSON)))
 
 
-def repeat_gaps(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Later-day purchases as ``(customer_unique_id, gap_days, purchases)``; same-day ones are not repeats."""
+def gaps_from_days(days: DataFrame) -> DataFrame:
+    """Later-day purchases of per-person daily counts, as ``(customer_unique_id, gap_days, purchases)``."""
     return (
-        purchase_days(orders, customers)
+        with_first_date(days)
         .where(F.col("purchase_date") > F.col("first_date"))
         .select(PERSON, F.datediff("purchase_date", "first_date").alias("gap_days"), "purchases")
     )
 
 
+def buckets_from_gaps(gaps: DataFrame) -> DataFrame:
+    """Repeat purchases per timing bucket, largest first (ties by label)."""
+    return (
+        gaps.groupBy(repeat_bucket_label(F.col("gap_days")).alias("repeat_bucket"))
+        .agg(F.sum("purchases").alias("repeat_orders"))
+        .orderBy(F.col("repeat_orders").desc(), "repeat_bucket")
+    )
+
+
+def repeat_gaps(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Later-day purchases as ``(customer_unique_id, gap_days, purchases)``; same-day ones are not repeats."""
+    days = _dated_pairs(orders, customers).groupBy(PERSON, "purchase_date").agg(F.count("*").alias("purchases"))
+    return gaps_from_days(days)
+
+
 def days_to_repeat(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Histogram of days from a person's first purchase date to each later-day purchase."""
     return (
@@ -308,12 +328,7 @@ def days_to_repeat(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def repeat_buckets(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Repeat purchases per timing bucket, largest first (ties by label)."""
-    return (
-        repeat_gaps(orders, customers)
-        .groupBy(repeat_bucket_label(F.col("gap_days")).alias("repeat_bucket"))
-        .agg(F.sum("purchases").alias("repeat_orders"))
-        .orderBy(F.col("repeat_orders").desc(), "repeat_bucket")
-    )
+    return buckets_from_gaps(repeat_gaps(orders, customers))
 
 
 def days_to_second_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
