@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.expressions import (
-    REPEAT,
     customer_type_label,
     month_index,
     month_start,

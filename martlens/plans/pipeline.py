@@ -29,7 +29,7 @@ from martlens.sources.lake import (
     read_marker,
     write_run,
 )
-from martlens.sources.readers import RawTables, load_raw_tables, read_csv_table, read_parquet_table
+from martlens.sources.readers import RawTables, load_raw_tables, read_csv_table
 from martlens.sources.schemas import FACT_ORDER_ITEMS, RAW_SCHEMAS
 
 RAW = "raw"
@@ -358,8 +358,3 @@ def raw_quality_checks(spark: SparkSession, source_dir: str, lake_dir: str | Non
     for frame in counts[1:]:
         result = result.unionByName(frame)
     return result
-
-
-def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw input with its declared schema."""
-    return read_parquet_table(spark, source_dir, name)

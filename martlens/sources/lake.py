@@ -14,7 +14,6 @@ API, so the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -63,6 +62,12 @@ def _filesystem(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    fs, target = _filesystem(spark, path)
+    return bool(fs.exists(target))
+
+
 def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically: write a hidden temporary file, then rename it into place."""
     fs, target = _filesystem(spark, path)
@@ -131,12 +136,3 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     if run is None:
         raise FileNotFoundError(f"no committed run under {table_root}")
     return spark.read.parquet(join(table_root, run))
-
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a ``file:`` URI (for tools that read local files)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

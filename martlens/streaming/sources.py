@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.sources.lake import _filesystem, create_marker, join, list_markers, read_marker
+from martlens.sources.lake import _filesystem, create_marker, exists, join, list_markers, read_marker
 from martlens.sources.readers import table_path
 from martlens.sources.schemas import RAW_SCHEMAS
 
@@ -60,7 +60,7 @@ class BatchTable:
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:020d}"
-        if name in list_markers(self.spark, self.markers):
+        if exists(self.spark, join(self.markers, name)):
             return
         folder = join(self.root, f"{name}-{uuid.uuid4().hex[:8]}")
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
