@@ -72,6 +72,13 @@ SELECT a.person AS customer_unique_id, a.d AS first_order_date, b.d AS second_or
 FROM r a JOIN r b ON a.person = b.person AND a.rn = 1 AND b.rn = 2
 """
 
+SECOND_ORDER_TIMING_SQL = f"""
+SELECT CASE WHEN days_to_second_order <= 7 THEN '0–7 days' WHEN days_to_second_order <= 30 THEN '8–30 days'
+            WHEN days_to_second_order <= 60 THEN '31–60 days' ELSE '60+ days' END AS repeat_bucket,
+       COUNT(*) AS persons
+FROM ({DAYS_TO_SECOND_ORDER_SQL}) GROUP BY 1 ORDER BY 2 DESC
+"""
+
 _DATED_PERSON_PAIRS_SQL = """
 SELECT c.customer_unique_id AS person, o.order_id, CAST(o.order_purchase_timestamp AS DATE) AS d
 FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
@@ -342,6 +349,20 @@ def days_to_second_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def second_order_timing(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Persons per timing bucket of their second purchase date, largest first.
+
+    Time to a second purchase is the retention lever a dashboard tracks: this
+    counts each person once, by the gap between the first two distinct dates.
+    """
+    return (
+        days_to_second_order(orders, customers)
+        .groupBy(repeat_bucket_label(F.col("days_to_second_order")).alias("repeat_bucket"))
+        .agg(F.count("*").alias("persons"))
+        .orderBy(F.col("persons").desc(), "repeat_bucket")
+    )
+
+
 def monthly_active_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct persons with a purchase per calendar month (first day), oldest first."""
     return (

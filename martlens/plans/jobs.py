@@ -209,6 +209,12 @@ def days_to_second_order(spark: SparkSession, source_dir: str) -> DataFrame:
     return persons.days_to_second_order(raw.orders, raw.customers)
 
 
+def second_order_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons per timing bucket of their second purchase."""
+    raw = _tables(spark, source_dir)
+    return persons.second_order_timing(raw.orders, raw.customers)
+
+
 def monthly_new_vs_returning_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly orders of new and returning persons."""
     raw = _tables(spark, source_dir)

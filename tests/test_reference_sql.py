@@ -41,6 +41,7 @@ CASES = {
     "repeat_buckets": persons.REPEAT_BUCKETS_SQL,
     "customer_type": persons.CUSTOMER_TYPE_SQL,
     "days_to_second_order": persons.DAYS_TO_SECOND_ORDER_SQL,
+    "second_order_timing": persons.SECOND_ORDER_TIMING_SQL,
     "monthly_new_vs_returning_orders": persons.MONTHLY_NEW_VS_RETURNING_ORDERS_SQL,
     "cohort_retention": persons.COHORT_RETENTION_SQL,
     "person_order_summary": persons.PERSON_ORDER_SUMMARY_SQL,
