@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from martlens.sources.lake import (
     commit_run,
     create_marker,
     default_lake,
+    exists,
     join,
     list_markers,
     new_run_id,
@@ -241,47 +241,44 @@ def _source_key(source_dir: str) -> str:
     return hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
 
 
-def _month_bounds(key: str) -> tuple[date, date]:
-    year, month = (int(p) for p in key.split("-"))
-    start = date(year, month, 1)
-    end = date(year + (month == 12), month % 12 + 1, 1)
-    return start, end
-
-
 def incremental_fact_by_month(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, max_batches: int | None = None
 ) -> DataFrame:
     """Append the fact one purchase month per commit and return the committed fact.
 
-    Each batch joins the orders of one month (a range filter pushed into the
-    scan) with their item lines and writes them to a fresh attempt folder;
-    the month is committed by a marker naming that folder.  On a later call
-    only uncommitted months are built, and attempts without a marker are
-    never read, so a stop leaves no partial or doubled month.  ``max_batches``
-    limits the months built by this call.  The month list comes from the
-    orders and is bounded by the calendar.
+    The months not yet committed are built together in one join of their
+    orders with the item lines, written as one staging run partitioned by
+    month (a rebalance lets adaptive execution split a busy month over several
+    files).  Each month is then committed on its own by a marker naming its
+    partition folder.  Staged but uncommitted months are never read; on a
+    later call only uncommitted months are built again, so a stop leaves no
+    partial or doubled month.  ``max_batches`` limits the months committed by
+    this call.  The month list comes from the orders and is bounded by the
+    calendar.
     """
     lake = lake_dir or default_lake(spark)
     root = join(lake, ANALYTICS, "fact_order_items_by_month", _source_key(source_dir))
     markers = join(root, "_committed")
     raw = load_raw_tables(spark, source_dir)
-    ts = F.col("order_purchase_timestamp")
-    month_keys = raw.orders.select(
-        F.coalesce(F.date_format(ts, "yyyy-MM"), F.lit(NULL_MONTH)).alias("month")
-    ).distinct()
+
+    def month_key(column):
+        return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit(NULL_MONTH))
+
+    month_keys = raw.orders.select(month_key(F.col("order_purchase_timestamp")).alias("month")).distinct()
     months = sorted(r["month"] for r in month_keys.collect())
     committed = set(list_markers(spark, markers))
     pending = [m for m in months if m not in committed]
-    for month in pending[:max_batches] if max_batches is not None else pending:
-        if month == NULL_MONTH:
-            month_orders = raw.orders.where(ts.isNull())
-        else:
-            start, end = _month_bounds(month)
-            month_orders = raw.orders.where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
-        batch = model.fact_order_items(raw.items, month_orders)
-        folder = write_run(batch, join(root, "batches", month), new_run_id())
-        create_marker(spark, join(markers, month), folder)
+    to_commit = pending[:max_batches] if max_batches is not None else pending
+    if to_commit:
+        orders = raw.orders.where(month_key(F.col("order_purchase_timestamp")).isin(to_commit))
+        batch = model.fact_order_items(raw.items, orders).withColumn("month_key", month_key(F.col("order_date")))
+        staged = join(root, "staging", new_run_id())
+        batch.hint("rebalance", "month_key").write.mode("errorifexists").partitionBy("month_key").parquet(staged)
+        for month in to_commit:
+            folder = join(staged, f"month_key={month}")
+            create_marker(spark, join(markers, month), folder if exists(spark, folder) else "")
     folders = [read_marker(spark, join(markers, m)) for m in list_markers(spark, markers)]
+    folders = [f for f in folders if f]
     if not folders:
         return spark.createDataFrame([], FACT_ORDER_ITEMS)
     return spark.read.schema(FACT_ORDER_ITEMS).parquet(*folders)
