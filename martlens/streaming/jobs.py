@@ -61,10 +61,14 @@ PERSON_ORDERS = StructType(
 )
 
 
+# Version of the stream definitions; a changed definition gets fresh checkpoints.
+STATE_VERSION = "v1"
+
+
 def state_root(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> str:
     """Folder of the sinks and checkpoints fed by one source folder."""
     key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-    return join(state_dir or join(default_lake(spark), "streams"), key)
+    return join(state_dir or join(default_lake(spark), "streams"), STATE_VERSION, key)
 
 
 # Stage 1: joined sinks ---------------------------------------------------------------
