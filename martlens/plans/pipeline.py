@@ -205,7 +205,7 @@ def export_dashboard_extracts(
     run = new_run_id()
     stage = join(lake, "staging", run)
     fact = spark.read.parquet(write_run(star["fact_order_items"], stage, "fact_order_items"))
-    products = spark.read.parquet(write_run(raw.products, stage, "products"))
+    products = spark.read.parquet(write_run(star["dim_products"], stage, "dim_products"))
     frames = {
         "executive_kpis": extracts.executive_kpis(fact, raw.orders, raw.customers),
         "monthly_growth": extracts.monthly_growth(fact, raw.orders),
