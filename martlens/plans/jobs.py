@@ -295,6 +295,12 @@ def seller_revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     return concentration.seller_revenue_pareto(_fact(_tables(spark, source_dir)))
 
 
+def seller_repeat_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeat-buyer share of item lines per seller."""
+    raw = _tables(spark, source_dir)
+    return concentration.seller_repeat_share(_fact(raw), raw.orders, raw.customers)
+
+
 def revenue_by_customer_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and orders per customer state."""
     raw = _tables(spark, source_dir)
