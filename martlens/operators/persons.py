@@ -103,6 +103,19 @@ SELECT a.cohort_month, a.months_since, a.active_persons, s.cohort_size
 FROM a JOIN s ON a.cohort_month = s.cm ORDER BY 1, 2
 """
 
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH c AS (
+  SELECT person, MIN(CAST(date_trunc('month', d) AS DATE)) AS cm FROM ({_DATED_PERSON_PAIRS_SQL}) GROUP BY person
+), f AS (
+  SELECT cu.customer_unique_id AS person, CAST(date_trunc('month', f.order_date) AS DATE) AS m, f.item_revenue
+  FROM ({FACT_SQL}) f JOIN customers cu ON f.customer_id = cu.customer_id
+  WHERE cu.customer_unique_id IS NOT NULL AND f.order_date IS NOT NULL
+)
+SELECT c.cm AS cohort_month, CAST(date_diff('month', c.cm, f.m) AS INTEGER) AS months_since,
+       CAST(SUM(f.item_revenue) AS DECIMAL(28,2)) AS revenue
+FROM f JOIN c ON f.person = c.person GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
 MONTHLY_NEW_VS_RETURNING_ORDERS_SQL = """
 WITH p AS (
   SELECT c.customer_unique_id AS person, o.order_id, CAST(o.order_purchase_timestamp AS DATE) AS d
@@ -388,6 +401,32 @@ def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return active.withColumn("cohort_size", size).orderBy("cohort_month", "months_since")
 
 
+def cohort_revenue_retention(fact: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue per first-purchase-month cohort and months since the cohort month.
+
+    The value side of cohort retention: fact revenue is summed per customer id
+    and month, paired with customer rows to reach persons, summed per person
+    and month, and only then joined with the persons' cohort months.
+    """
+    cohorts = _dated_pairs(orders, customers).groupBy(PERSON).agg(
+        F.min(month_start(F.col("purchase_date"))).alias("cohort_month")
+    )
+    dated = fact.where(F.col("order_date").isNotNull()).withColumn("month", month_start(F.col("order_date")))
+    per_person = (
+        revenue_by_customer_id(dated, "month")
+        .join(customers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull()), "customer_id", "inner")
+        .groupBy(PERSON, "month")
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+    months_since = (month_index(F.col("month")) - month_index(F.col("cohort_month"))).alias("months_since")
+    return (
+        per_person.join(cohorts, PERSON, "inner")
+        .groupBy("cohort_month", months_since)
+        .agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
+        .orderBy("cohort_month", "months_since")
+    )
+
+
 def monthly_new_vs_returning_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders per month from first-day purchases (``new``) and later ones (``returning``).
 

@@ -227,6 +227,12 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return persons.cohort_retention(raw.orders, raw.customers)
 
 
+def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per cohort and months since."""
+    raw = _tables(spark, source_dir)
+    return persons.cohort_revenue_retention(_fact(raw), raw.orders, raw.customers)
+
+
 def person_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-person orders, dates, revenue and label."""
     raw = _tables(spark, source_dir)

@@ -44,6 +44,7 @@ CASES = {
     "second_order_timing": persons.SECOND_ORDER_TIMING_SQL,
     "monthly_new_vs_returning_orders": persons.MONTHLY_NEW_VS_RETURNING_ORDERS_SQL,
     "cohort_retention": persons.COHORT_RETENTION_SQL,
+    "cohort_revenue_retention": persons.COHORT_REVENUE_RETENTION_SQL,
     "person_order_summary": persons.PERSON_ORDER_SUMMARY_SQL,
     "monthly_active_persons": persons.MONTHLY_ACTIVE_PERSONS_SQL,
     "monthly_revenue_by_customer_type": persons.MONTHLY_REVENUE_BY_CUSTOMER_TYPE_SQL,
