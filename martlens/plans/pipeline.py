@@ -8,9 +8,6 @@ stop never reads a half-written run, and nothing is appended twice.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +24,7 @@ from martlens.sources.lake import (
     new_run_id,
     read_latest,
     read_marker,
+    source_key,
     write_run,
 )
 from martlens.sources.readers import RawTables, load_raw_tables, read_csv_table
@@ -36,7 +34,6 @@ RAW = "raw"
 ANALYTICS = "analytics"
 QUARANTINE = "quarantine"
 EXPORTS = "exports"
-STAR_TABLES = ("fact_order_items", "dim_customers", "dim_products", "dim_sellers")
 
 LOAD_RAW_LAYER_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in RAW_SCHEMAS
@@ -237,10 +234,6 @@ def export_dashboard_extracts(
 NULL_MONTH = "no-purchase-time"
 
 
-def _source_key(source_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-
-
 def incremental_fact_by_month(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None, max_batches: int | None = None
 ) -> DataFrame:
@@ -257,7 +250,7 @@ def incremental_fact_by_month(
     calendar.
     """
     lake = lake_dir or default_lake(spark)
-    root = join(lake, ANALYTICS, "fact_order_items_by_month", _source_key(source_dir))
+    root = join(lake, ANALYTICS, "fact_order_items_by_month", source_key(source_dir))
     markers = join(root, "_committed")
     raw = load_raw_tables(spark, source_dir)
 

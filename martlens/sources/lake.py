@@ -14,6 +14,8 @@ API, so the same code works on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -51,6 +53,11 @@ def join(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
+def source_key(source_dir: str) -> str:
+    """Short stable key of a source folder, so state kept for one source never mixes with another's."""
+    return hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+
+
 def new_run_id() -> str:
     """Sortable, unique run id: UTC time to the microsecond plus a random suffix."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]

@@ -22,9 +22,6 @@ the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, DateType
@@ -34,7 +31,7 @@ from martlens.functions.sql_text import FACT_SQL
 from martlens.operators.growth import MONTHLY_ORDERS_SQL, MONTHLY_REVENUE_SQL, REVENUE
 from martlens.operators.persons import CUSTOMER_TYPE_COUNTS_SQL, PERSON, REPEAT_BUCKETS_SQL, buckets_from_gaps, gaps_from_days
 from martlens.plans import extracts
-from martlens.sources.lake import default_lake, join
+from martlens.sources.lake import default_lake, join, source_key
 from martlens.sources.schemas import CUSTOMERS, FACT_ORDER_ITEMS, MARKET_ORDERS
 from martlens.streaming.sources import BatchTable, append_to_file_sink, run_until_caught_up, stream_table
 
@@ -67,8 +64,7 @@ STATE_VERSION = "v1"
 
 def state_root(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> str:
     """Folder of the sinks and checkpoints fed by one source folder."""
-    key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-    return join(state_dir or join(default_lake(spark), "streams"), STATE_VERSION, key)
+    return join(state_dir or join(default_lake(spark), "streams"), STATE_VERSION, source_key(source_dir))
 
 
 # Stage 1: joined sinks ---------------------------------------------------------------
