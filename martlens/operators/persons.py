@@ -24,6 +24,7 @@ from martlens.functions.expressions import (
     ratio,
     repeat_bucket_label,
 )
+from martlens.functions.skew import HOT_KEY_ROWS, join_per_key
 from martlens.functions.sql_text import FACT_SQL, PERSON_LABELS_SQL, REPEAT_GAPS_SQL, exact_ratio_sql
 from martlens.operators.growth import REVENUE
 
@@ -205,22 +206,29 @@ def customer_type_counts(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return customer_type(orders, customers).groupBy("customer_type").agg(F.count("*").alias("customer_count"))
 
 
-def labelled_customer_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """``(customer_id, customer_type)`` for every customer row with a non-null person."""
-    labels = customer_type(orders, customers).where(F.col(PERSON).isNotNull())
-    return customers.select("customer_id", PERSON).join(labels, PERSON, "inner").select("customer_id", "customer_type")
+def labelled_customer_rows(orders: DataFrame, customers: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``(customer_id, customer_type)`` for every customer row with a non-null person.
+
+    A person's order count stands in for their number of customer rows when
+    very frequent persons are split off to a broadcast join.
+    """
+    labels = (
+        person_order_counts(orders, customers)
+        .where(F.col(PERSON).isNotNull())
+        .withColumn("customer_type", customer_type_label(F.col("order_count")))
+    )
+    return join_per_key(customers.select("customer_id", PERSON), labels, PERSON, "order_count", hot_rows).select(
+        "customer_id", "customer_type"
+    )
 
 
-def repeat_customer_rows(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def repeat_customer_rows(orders: DataFrame, customers: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per ``customer_id``, how many customer rows belong to a person with more than one order."""
-    repeaters = (
-        person_order_counts(orders, customers)
-        .where(F.col(PERSON).isNotNull() & (F.col("order_count") > 1))
-        .select(PERSON)
+    repeaters = person_order_counts(orders, customers).where(
+        F.col(PERSON).isNotNull() & (F.col("order_count") > 1)
     )
     return (
-        customers.select("customer_id", PERSON)
-        .join(repeaters, PERSON, "inner")
+        join_per_key(customers.select("customer_id", PERSON), repeaters, PERSON, "order_count", hot_rows)
         .groupBy("customer_id")
         .agg(F.count("*").alias("repeat_rows"))
     )
@@ -427,19 +435,22 @@ def cohort_revenue_retention(fact: DataFrame, orders: DataFrame, customers: Data
     )
 
 
-def monthly_new_vs_returning_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def monthly_new_vs_returning_orders(
+    orders: DataFrame, customers: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Distinct orders per month from first-day purchases (``new``) and later ones (``returning``).
 
-    The first date is joined back from a per-person aggregate; adaptive
-    execution splits a hot person's partition in that join.
+    The first date is joined back from a per-person aggregate that also counts
+    each person's pairs; persons with more than ``hot_rows`` pairs are joined
+    by broadcast, so a very frequent person never fills one task.
     """
     pairs = person_orders(orders, customers).where(F.col(PERSON).isNotNull())
     pairs = pairs.withColumn("purchase_date", purchase_date(F.col("order_purchase_timestamp")))
-    first = pairs.groupBy(PERSON).agg(F.min("purchase_date").alias("first_date"))
+    first = pairs.groupBy(PERSON).agg(F.min("purchase_date").alias("first_date"), F.count("*").alias("pairs"))
     kind = F.when(F.col("purchase_date") == F.col("first_date"), F.lit("new")).otherwise(F.lit("returning"))
+    dated = pairs.where(F.col("order_id").isNotNull() & F.col("purchase_date").isNotNull())
     return (
-        pairs.where(F.col("order_id").isNotNull() & F.col("purchase_date").isNotNull())
-        .join(first, PERSON, "inner")
+        join_per_key(dated, first, PERSON, "pairs", hot_rows)
         .groupBy(month_start(F.col("purchase_date")).alias("month"), kind.alias("buyer_kind"))
         .agg(F.count_distinct("order_id").alias("orders"))
         .orderBy("month", "buyer_kind")
