@@ -8,7 +8,9 @@ A person is ``One-time`` with exactly one distinct order id, else ``Repeat``.
 Skew: one person may own a large share of all orders.  Distinct counts run as
 two-phase aggregations (deduplicate person and order, then count), and
 per-person date logic first collapses purchases to one row per person and day,
-so no task ever holds more than one row per calendar day of a single person.
+so a per-person window holds at most one row per calendar day.  Where row-level
+data meets a per-person aggregate, very frequent persons are joined by
+broadcast (``martlens.functions.skew.join_per_key``).
 """
 
 from __future__ import annotations
