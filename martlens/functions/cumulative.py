@@ -27,7 +27,13 @@ _NEGATIVE_BASE = 20_000_000
 
 
 def _bucket_key(value):
-    """Sort key that never increases as ``value`` grows (descending order of values)."""
+    """Sort key that never increases as ``value`` grows (descending order of values).
+
+    Decimal-to-double conversion is monotone and Java's logarithm is
+    semi-monotonic by specification, so ``floor(log2(v) * 16)`` never
+    decreases as ``v`` grows: equal values share a bucket and a larger value
+    never lands in a later bucket than a smaller one.
+    """
     magnitude = F.floor(F.log2(F.abs(value.cast("double"))) * BUCKETS_PER_OCTAVE)
     return (
         F.when(value > 0, -magnitude)
