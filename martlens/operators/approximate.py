@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions.expressions import month_start
 from martlens.operators.growth import REVENUE, order_totals
-from martlens.operators.persons import PERSON, _dated_pairs, days_to_repeat
+from martlens.operators.persons import PERSON, dated_person_orders, days_to_repeat
 
 # Relative standard deviation of the distinct-count sketches: 1% keeps the
 # estimate within 5% with overwhelming probability.
@@ -39,7 +39,7 @@ def approx_total_customers(orders: DataFrame, customers: DataFrame) -> DataFrame
 def approx_monthly_active_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Estimated distinct persons with a purchase per calendar month (first day)."""
     return (
-        _dated_pairs(orders, customers)
+        dated_person_orders(orders, customers)
         .groupBy(month_start(F.col("purchase_date")).alias("month"))
         .agg(F.approx_count_distinct(PERSON, DISTINCT_RSD).alias("active_persons"))
         .orderBy("month")

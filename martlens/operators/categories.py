@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.cumulative import descending_cumulative
-from martlens.functions.expressions import REPEAT, month_start, ratio
+from martlens.functions.expressions import REPEAT, REPEAT_BUCKETS, month_start, ratio, repeat_bucket_label
+from martlens.functions.skew import HOT_KEY_ROWS, join_per_key
 from martlens.functions.sql_text import FACT_SQL, PERSON_LABELS_SQL, PRODUCT_VERSIONS_SQL, exact_ratio_sql
 from martlens.operators.growth import REVENUE
 from martlens.operators.model import product_versions
-from martlens.operators.persons import labelled_customer_rows
+from martlens.operators.persons import PERSON, dated_person_orders, labelled_customer_rows
 
 CATEGORY_ITEMS_BY_CUSTOMER_TYPE_SQL = f"""
 SELECT v.product_category_name AS category, l.customer_type, COUNT(*) AS order_item_count
@@ -78,6 +79,27 @@ WHERE f.order_date IS NOT NULL
 GROUP BY 1, 2 ORDER BY 1, 3 DESC
 """
 
+CATEGORY_REPEAT_TIMING_SQL = f"""
+WITH p AS (
+  SELECT c.customer_unique_id AS person, CAST(o.order_purchase_timestamp AS DATE) AS d
+  FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL
+), fd AS (SELECT person, MIN(d) AS first_d FROM p GROUP BY person),
+x AS (
+  SELECT v.product_category_name AS category, date_diff('day', fd.first_d, f.order_date) AS gap
+  FROM ({FACT_SQL}) f
+  JOIN customers c ON f.customer_id = c.customer_id
+  JOIN fd ON c.customer_unique_id = fd.person
+  JOIN ({PRODUCT_VERSIONS_SQL}) v ON f.product_id = v.product_id
+  WHERE f.order_date > fd.first_d
+)
+SELECT category,
+       CASE WHEN gap <= 7 THEN '0–7 days' WHEN gap <= 30 THEN '8–30 days'
+            WHEN gap <= 60 THEN '31–60 days' ELSE '60+ days' END AS repeat_bucket,
+       COUNT(*) AS order_item_count
+FROM x GROUP BY 1, 2
+"""
+
 
 def category_items_by_customer_type(
     fact: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
@@ -184,3 +206,41 @@ def monthly_category_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
         .orderBy("month", F.col("revenue").desc_nulls_first(), F.col("category").asc_nulls_first())
     )
+
+
+def category_repeat_timing(
+    fact: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Item lines bought after the buyer's first purchase date, per category and timing bucket.
+
+    Shows which categories bring buyers back and how soon.  Fact rows pair
+    with customer rows and product versions as in the other category
+    metrics; a line counts when its order date is later than its person's
+    first purchase date, in the bucket of that gap.  Lines are summed per
+    customer id, product and date before any join, and persons with very many
+    purchases meet their first date by broadcast.  Sorted by category, then
+    bucket from soonest to latest.
+    """
+    first = (
+        dated_person_orders(orders, customers)
+        .groupBy(PERSON)
+        .agg(F.min("purchase_date").alias("first_date"), F.count("*").alias("pairs"))
+    )
+    lines = (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", "product_id", "order_date")
+        .agg(F.count("*").alias("lines"))
+        .join(customers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull()), "customer_id", "inner")
+    )
+    later = join_per_key(lines, first, PERSON, "pairs", hot_rows).where(F.col("order_date") > F.col("first_date"))
+    per_product = later.groupBy(
+        "product_id",
+        repeat_bucket_label(F.datediff("order_date", "first_date")).alias("repeat_bucket"),
+    ).agg(F.sum("lines").alias("lines"))
+    bucket_order = F.array_position(F.array(*[F.lit(label) for _, label in REPEAT_BUCKETS]), F.col("repeat_bucket"))
+    return (
+        per_product.join(product_versions(products), "product_id", "inner")
+        .groupBy("category", "repeat_bucket")
+        .agg(F.sum("lines").alias("order_item_count"))
+        .orderBy(F.col("category").asc_nulls_first(), bucket_order)
+    )

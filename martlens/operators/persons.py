@@ -297,8 +297,8 @@ def first_order_date(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _dated_pairs(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Person-order pairs with a known person and purchase time, with the purchase date."""
+def dated_person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Person-order pairs with a known person and purchase time, with their ``purchase_date``."""
     return (
         person_orders(orders, customers)
         .where(F.col(PERSON).isNotNull() & F.col("order_purchase_timestamp").isNotNull())
@@ -312,7 +312,7 @@ def purchase_days(orders: DataFrame, customers: DataFrame) -> DataFrame:
     The per-person window runs after collapsing to days, so its partitions are
     bounded by the calendar, however many orders a person has.
     """
-    days = _dated_pairs(orders, customers).groupBy(PERSON, "purchase_date").agg(F.count("*").alias("purchases"))
+    days = dated_person_orders(orders, customers).groupBy(PERSON, "purchase_date").agg(F.count("*").alias("purchases"))
     return with_first_date(days)
 
 
@@ -341,7 +341,7 @@ def buckets_from_gaps(gaps: DataFrame) -> DataFrame:
 
 def repeat_gaps(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Later-day purchases as ``(customer_unique_id, gap_days, purchases)``; same-day ones are not repeats."""
-    days = _dated_pairs(orders, customers).groupBy(PERSON, "purchase_date").agg(F.count("*").alias("purchases"))
+    days = dated_person_orders(orders, customers).groupBy(PERSON, "purchase_date").agg(F.count("*").alias("purchases"))
     return gaps_from_days(days)
 
 
@@ -389,7 +389,7 @@ def second_order_timing(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def monthly_active_persons(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct persons with a purchase per calendar month (first day), oldest first."""
     return (
-        _dated_pairs(orders, customers)
+        dated_person_orders(orders, customers)
         .groupBy(month_start(F.col("purchase_date")).alias("month"))
         .agg(F.count_distinct(PERSON).alias("active_persons"))
         .orderBy("month")
@@ -399,7 +399,7 @@ def monthly_active_persons(orders: DataFrame, customers: DataFrame) -> DataFrame
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Persons active per first-purchase-month cohort and months since the cohort month."""
     person_months = (
-        _dated_pairs(orders, customers).select(PERSON, month_start(F.col("purchase_date")).alias("month")).distinct()
+        dated_person_orders(orders, customers).select(PERSON, month_start(F.col("purchase_date")).alias("month")).distinct()
     )
     with_cohort = person_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
     active = with_cohort.groupBy(
@@ -418,7 +418,7 @@ def cohort_revenue_retention(fact: DataFrame, orders: DataFrame, customers: Data
     and month, paired with customer rows to reach persons, summed per person
     and month, and only then joined with the persons' cohort months.
     """
-    cohorts = _dated_pairs(orders, customers).groupBy(PERSON).agg(
+    cohorts = dated_person_orders(orders, customers).groupBy(PERSON).agg(
         F.min(month_start(F.col("purchase_date"))).alias("cohort_month")
     )
     dated = fact.where(F.col("order_date").isNotNull()).withColumn("month", month_start(F.col("order_date")))

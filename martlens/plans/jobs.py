@@ -290,6 +290,12 @@ def category_revenue_vs_repeat(spark: SparkSession, source_dir: str) -> DataFram
     return categories.category_revenue_vs_repeat(_fact(raw), raw.orders, raw.customers, raw.products)
 
 
+def category_repeat_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Later-day item lines per category and timing bucket."""
+    raw = _tables(spark, source_dir)
+    return categories.category_repeat_timing(_fact(raw), raw.orders, raw.customers, raw.products)
+
+
 def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per month and category."""
     raw = _tables(spark, source_dir)

@@ -196,3 +196,15 @@ def test_zero_revenue_fails_the_share(spark):
     fact = model.fact_order_items(raw.items, raw.orders)
     with pytest.raises(ArithmeticException):
         categories.category_revenue_share(fact, raw.products).collect()
+
+
+def test_category_repeat_timing(fact, raw):
+    rows = ordered(categories.category_repeat_timing(fact, raw.orders, raw.customers, raw.products))
+    # Later-day lines: A's o02 (p1, 7 days), o03 (p2, 8), o04 (p2, 30), o05 (p3, 31), o06 (p3, 60), o07 (p4, 61);
+    # C's o11 has an unknown product and vanishes; B's second order is on the first day.
+    assert rows == [
+        (None, "60+ days", 1),
+        ("alpha", "0–7 days", 1),
+        ("beta", "8–30 days", 2),
+        ("gamma", "31–60 days", 2),
+    ]
