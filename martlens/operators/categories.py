@@ -101,6 +101,29 @@ FROM x GROUP BY 1, 2
 """
 
 
+REPEAT_RATE_BY_FIRST_CATEGORY_SQL = f"""
+WITH p AS (
+  SELECT c.customer_unique_id AS person, CAST(o.order_purchase_timestamp AS DATE) AS d
+  FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL
+), fd AS (SELECT person, MIN(d) AS first_d, MAX(d) > MIN(d) AS returned FROM p GROUP BY person),
+x AS (
+  SELECT DISTINCT v.product_category_name AS category, fd.person, fd.returned
+  FROM ({FACT_SQL}) f
+  JOIN customers c ON f.customer_id = c.customer_id
+  JOIN fd ON c.customer_unique_id = fd.person
+  JOIN ({PRODUCT_VERSIONS_SQL}) v ON f.product_id = v.product_id
+  WHERE f.order_date = fd.first_d
+), n AS (
+  SELECT category, COUNT(*) AS first_buyers, SUM(CASE WHEN returned THEN 1 ELSE 0 END) AS returning_buyers
+  FROM x GROUP BY category
+)
+SELECT category, first_buyers, CAST(returning_buyers AS BIGINT) AS returning_buyers,
+       CAST({exact_ratio_sql("returning_buyers", "first_buyers", 3, 100)} AS DECIMAL(38,3)) AS repeat_rate_perc
+FROM n ORDER BY 4 DESC, 2 DESC
+"""
+
+
 def category_items_by_customer_type(
     fact: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -244,3 +267,56 @@ def category_repeat_timing(
         .agg(F.sum("lines").alias("order_item_count"))
         .orderBy(F.col("category").asc_nulls_first(), bucket_order)
     )
+
+
+def repeat_rate_by_first_category(
+    fact: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Per category, the persons whose first purchase date included it and the share who came back.
+
+    Ranks categories as acquisition channels for loyal buyers.  A person's
+    first-day categories are those of the fact lines dated on their first
+    purchase date; the person returned when any of their orders (with or
+    without items) falls on a later day.  Each person counts once per
+    category, however many lines or orders of it the first day holds.
+    Lines are reduced to distinct customer id, product and date before any
+    join, and persons with very many purchases meet their dates by broadcast.
+    Sorted by repeat rate, then first buyers, highest first.
+    """
+    persons_first = (
+        dated_person_orders(orders, customers)
+        .groupBy(PERSON)
+        .agg(
+            F.min("purchase_date").alias("first_date"),
+            (F.max("purchase_date") > F.min("purchase_date")).alias("returned"),
+            F.count("*").alias("pairs"),
+        )
+    )
+    lines = (
+        fact.where(F.col("order_date").isNotNull())
+        .select("customer_id", "product_id", "order_date")
+        .distinct()
+        .join(customers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull()), "customer_id", "inner")
+    )
+    first_day = (
+        join_per_key(lines, persons_first, PERSON, "pairs", hot_rows)
+        .where(F.col("order_date") == F.col("first_date"))
+        .select(PERSON, "product_id", "returned")
+        .distinct()
+    )
+    buyers = (
+        first_day.join(product_versions(products), "product_id", "inner")
+        .select("category", PERSON, "returned")
+        .distinct()
+    )
+    return (
+        buyers.groupBy("category")
+        .agg(
+            F.count("*").alias("first_buyers"),
+            F.count(F.when(F.col("returned"), True)).alias("returning_buyers"),
+        )
+        .withColumn("repeat_rate_perc", ratio(F.col("returning_buyers"), F.col("first_buyers"), 3, scale=100))
+        .orderBy(
+            F.col("repeat_rate_perc").desc(), F.col("first_buyers").desc(), F.col("category").asc_nulls_first()
+        )
+    )

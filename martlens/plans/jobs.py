@@ -296,6 +296,12 @@ def category_repeat_timing(spark: SparkSession, source_dir: str) -> DataFrame:
     return categories.category_repeat_timing(_fact(raw), raw.orders, raw.customers, raw.products)
 
 
+def repeat_rate_by_first_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-day buyers per category and the share who bought again later."""
+    raw = _tables(spark, source_dir)
+    return categories.repeat_rate_by_first_category(_fact(raw), raw.orders, raw.customers, raw.products)
+
+
 def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per month and category."""
     raw = _tables(spark, source_dir)

@@ -208,3 +208,15 @@ def test_category_repeat_timing(fact, raw):
         ("beta", "8–30 days", 2),
         ("gamma", "31–60 days", 2),
     ]
+
+
+def test_repeat_rate_by_first_category(fact, raw):
+    rows = ordered(categories.repeat_rate_by_first_category(fact, raw.orders, raw.customers, raw.products))
+    # First-day categories: A alpha (two lines, counted once; later days follow), B alpha and beta in two
+    # same-day orders (no later day), C gamma (back next day with an unknown product), D alpha (one day).
+    # E's order has no items and o14 has no customer row, so neither adds a first-day category.
+    assert rows == [
+        ("gamma", 1, 1, D("100.000")),
+        ("alpha", 3, 1, D("33.333")),
+        ("beta", 1, 0, D("0.000")),
+    ]
