@@ -54,8 +54,13 @@ def join(*parts: str) -> str:
 
 
 def source_key(source_dir: str) -> str:
-    """Short stable key of a source folder, so state kept for one source never mixes with another's."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    """Short stable key of a source folder, so state kept for one source never mixes with another's.
+
+    URIs with a scheme (``s3a://``, ``hdfs://``) are keyed as given; only plain
+    local paths are made absolute first.
+    """
+    name = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(name.encode("utf-8")).hexdigest()[:12]
 
 
 def new_run_id() -> str:

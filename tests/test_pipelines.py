@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martlens.plans import pipeline
-from martlens.sources.lake import join, latest_run
+from martlens.sources.lake import join, latest_run, source_key
 from martlens.sources.readers import read_csv_table
 from tests.compare import assert_same_bag, duckdb_over
 from tests.conftest import table_dir
@@ -110,3 +110,9 @@ def test_csv_load_round_trip_and_malformed_input(spark, scratch_dir):
         handle.write("o1,first,p1,s1,2021-01-02 00:00:00,10.00,1.00\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_csv_table(spark, bad, "order_items").collect()
+
+
+def test_source_key_keeps_uri_schemes_and_trailing_slashes_apart():
+    assert source_key("s3a://bucket/market/") == source_key("s3a://bucket/market")
+    assert source_key("s3a://bucket/market") != source_key("hdfs://bucket/market")
+    assert source_key("relative/market") == source_key(os.path.abspath("relative/market") + "/")
