@@ -10,7 +10,9 @@ usually an aggregate, so here the split is explicit:
   hot_rows`` of them, so their per-key rows are broadcast: the hot rows of
   the large side are joined in place, without any shuffle;
 * all other keys join by an ordinary shuffle, in which no key exceeds
-  ``hot_rows`` rows.
+  ``hot_rows`` rows.  The hot keys' rows are dropped from the large side
+  before that shuffle, by an anti-join with the same broadcast key list, so
+  they never reach the task of their key at all.
 
 Every key lands in exactly one of the two parts, so the union is the plain
 inner join, whatever the weights say.
@@ -37,5 +39,6 @@ def join_per_key(
     hot = per_key.where(F.col(weight) > hot_rows).drop(weight)
     cold = per_key.where(~(F.col(weight) > hot_rows) | F.col(weight).isNull()).drop(weight)
     hot_part = rows.join(F.broadcast(hot), key, "inner")
-    cold_part = rows.join(cold, key, "inner")
+    cold_rows = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    cold_part = cold_rows.join(cold, key, "inner")
     return hot_part.unionByName(cold_part)

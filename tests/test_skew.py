@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -85,7 +86,8 @@ def test_hot_person_is_joined_by_broadcast(skew_session):
     orders, _, customers = _made_up_tables(skew_session)
     result = persons.monthly_new_vs_returning_orders(orders, customers, hot_rows=1000)
     plan = _final_plan(result)
-    assert "BroadcastHashJoin" in plan
+    # The hot person's rows leave the shuffled side by a broadcast anti-join before its exchange.
+    assert re.search(r"BroadcastHashJoin \[[^\]]*\], \[[^\]]*\], LeftAnti", plan)
     assert sum(r.orders for r in result.collect()) == orders.count()
     plain = persons.monthly_new_vs_returning_orders(orders, customers)
     assert sorted(result.collect()) == sorted(plain.collect())
