@@ -183,6 +183,25 @@ SELECT rev.month, CAST(rev.revenue AS DECIMAL(28,2)) AS revenue,
 FROM rev LEFT JOIN rr ON rev.month = rr.month ORDER BY 1
 """
 
+REPEAT_RATE_BY_FIRST_STATE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT c.customer_unique_id AS person, CAST(o.order_purchase_timestamp AS DATE) AS d,
+         c.customer_state AS customer_state
+  FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL
+), fd AS (SELECT person, MIN(d) AS first_d, MAX(d) > MIN(d) AS returned FROM p GROUP BY person),
+x AS (
+  SELECT DISTINCT p.customer_state, p.person, fd.returned
+  FROM p JOIN fd ON p.person = fd.person AND p.d = fd.first_d
+), n AS (
+  SELECT customer_state, COUNT(*) AS first_buyers, SUM(CASE WHEN returned THEN 1 ELSE 0 END) AS returning_buyers
+  FROM x GROUP BY customer_state
+)
+SELECT customer_state, first_buyers, CAST(returning_buyers AS BIGINT) AS returning_buyers,
+       CAST({exact_ratio_sql("returning_buyers", "first_buyers", 3, 100)} AS DECIMAL(38,3)) AS repeat_rate_perc
+FROM n ORDER BY 4 DESC, 2 DESC
+"""
+
 
 def person_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every order row paired with every customer row of the same non-null ``customer_id``."""
@@ -483,3 +502,42 @@ def person_order_summary(fact: DataFrame, orders: DataFrame, customers: DataFram
         customer_type_label(F.col("order_count")).alias("customer_type"),
     )
 
+
+def repeat_rate_by_first_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state of a person's first purchase date, the persons who started there and the share who came back.
+
+    The geographic side of retention: which states' new buyers buy again.  A
+    person's first-day states are those of the customer rows behind their
+    orders on their first purchase date (orders with or without items), so a
+    person counts once per state however many orders that day holds; a null
+    state forms its own group.  The person returned when any of their orders
+    falls on a later day.  Pairs collapse to one row per person, day and state
+    before the per-person window, so a person's window is bounded by the
+    calendar, not by their number of orders.  Sorted by repeat rate, then
+    first buyers, highest first.
+    """
+    days = (
+        orders.select("customer_id", "order_purchase_timestamp")
+        .where(F.col("order_purchase_timestamp").isNotNull())
+        .join(customers.select("customer_id", PERSON, "customer_state").where(F.col(PERSON).isNotNull()), "customer_id")
+        .select(PERSON, purchase_date(F.col("order_purchase_timestamp")).alias("purchase_date"), "customer_state")
+        .distinct()
+    )
+    person = Window.partitionBy(PERSON)
+    first_day = (
+        days.withColumn("first_date", F.min("purchase_date").over(person))
+        .withColumn("returned", F.max("purchase_date").over(person) > F.col("first_date"))
+        .where(F.col("purchase_date") == F.col("first_date"))
+        .select("customer_state", PERSON, "returned")
+    )
+    return (
+        first_day.groupBy("customer_state")
+        .agg(
+            F.count("*").alias("first_buyers"),
+            F.count(F.when(F.col("returned"), True)).alias("returning_buyers"),
+        )
+        .withColumn("repeat_rate_perc", ratio(F.col("returning_buyers"), F.col("first_buyers"), 3, scale=100))
+        .orderBy(
+            F.col("repeat_rate_perc").desc(), F.col("first_buyers").desc(), F.col("customer_state").asc_nulls_first()
+        )
+    )

@@ -302,6 +302,12 @@ def repeat_rate_by_first_category(spark: SparkSession, source_dir: str) -> DataF
     return categories.repeat_rate_by_first_category(_fact(raw), raw.orders, raw.customers, raw.products)
 
 
+def repeat_rate_by_first_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First-day buyers per customer state and the share who bought again later."""
+    raw = _tables(spark, source_dir)
+    return persons.repeat_rate_by_first_state(raw.orders, raw.customers)
+
+
 def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per month and category."""
     raw = _tables(spark, source_dir)

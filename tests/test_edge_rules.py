@@ -220,3 +220,20 @@ def test_repeat_rate_by_first_category(fact, raw):
         ("alpha", 3, 1, D("33.333")),
         ("beta", 1, 0, D("0.000")),
     ]
+
+
+def test_repeat_rate_by_first_state(spark):
+    # Made-up states: A starts in SP and comes back from RJ; B's two first-day orders are in SP and MG;
+    # C starts with a null state and comes back next day; D (one cancelled order, its customer row
+    # repeated) and E (an order without items) buy on one day only.  o14 has no customer row.
+    states = {"c01": "SP", "c08": "SP", "c09": "MG", "c10": None, "c12": "RJ", "c13": "MG"}
+    customers = [(c, p, None, None, states.get(c, "RJ")) for c, p, _, _, _ in customer_rows()]
+    customers.append(("c12", "D", None, None, "RJ"))
+    raw = edge_tables(spark, customers=customers)
+    rows = ordered(persons.repeat_rate_by_first_state(raw.orders, raw.customers))
+    assert rows == [
+        (None, 1, 1, D("100.000")),
+        ("SP", 2, 1, D("50.000")),
+        ("MG", 2, 0, D("0.000")),
+        ("RJ", 1, 0, D("0.000")),
+    ]

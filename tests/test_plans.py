@@ -14,7 +14,7 @@ QUERIES = [
     "category_items_by_customer_type", "category_repeat_share", "category_cumulative_share",
     "category_revenue_vs_repeat", "seller_revenue_pareto", "revenue_by_customer_state", "monthly_repeat_revenue_share",
     "approx_total_customers", "approx_repeat_gap_quantiles", "approx_order_value_quantiles", "order_grain_check",
-    "category_repeat_timing", "repeat_rate_by_first_category",
+    "category_repeat_timing", "repeat_rate_by_first_category", "repeat_rate_by_first_state",
 ]
 
 

@@ -57,6 +57,7 @@ CASES = {
     "monthly_category_revenue": categories.MONTHLY_CATEGORY_REVENUE_SQL,
     "category_repeat_timing": categories.CATEGORY_REPEAT_TIMING_SQL,
     "repeat_rate_by_first_category": categories.REPEAT_RATE_BY_FIRST_CATEGORY_SQL,
+    "repeat_rate_by_first_state": persons.REPEAT_RATE_BY_FIRST_STATE_SQL,
     "seller_revenue_pareto": concentration.SELLER_REVENUE_PARETO_SQL,
     "seller_repeat_share": concentration.SELLER_REPEAT_SHARE_SQL,
     "revenue_by_customer_state": concentration.REVENUE_BY_CUSTOMER_STATE_SQL,
