@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from martlens.operators import categories, growth, model, persons
+from martlens.operators import categories, growth, model, persons, profiling
 from martlens.plans import extracts
 from martlens.sources.readers import load_raw_tables
 from tests.conftest import table_dir
@@ -65,3 +65,13 @@ def test_monthly_splits_sum_to_their_totals(fact, raw):
     if undated == 0:
         totals = dict(persons.revenue_by_customer_type(fact, raw.orders, raw.customers).collect())
         assert dict(by_label) == totals
+
+
+@pytest.mark.parametrize("rows", (0, 1, 5, 10_000_000))
+def test_preview_rows_are_rows_of_their_table(raw, fact, rows):
+    for table in (raw.orders, fact):
+        shown = profiling.preview(table, rows)
+        assert shown.columns == table.columns
+        assert shown.count() == min(rows, table.count())
+        # Multiset containment: every shown row, with its multiplicity, is a row of the table.
+        assert shown.exceptAll(table).count() == 0
