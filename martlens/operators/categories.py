@@ -241,7 +241,7 @@ def category_repeat_timing(
     metrics; a line counts when its order date is later than its person's
     first purchase date, in the bucket of that gap.  Lines are summed per
     customer id, product and date before any join, and persons with very many
-    purchases meet their first date by broadcast.  Sorted by category, then
+    purchases meet their first date spread over several tasks by salting.  Sorted by category, then
     bucket from soonest to latest.
     """
     first = (
@@ -280,7 +280,7 @@ def repeat_rate_by_first_category(
     without items) falls on a later day.  Each person counts once per
     category, however many lines or orders of it the first day holds.
     Lines are reduced to distinct customer id, product and date before any
-    join, and persons with very many purchases meet their dates by broadcast.
+    join, and persons with very many purchases are spread over several tasks by salting.
     Sorted by repeat rate, then first buyers, highest first.
     """
     persons_first = (

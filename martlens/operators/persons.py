@@ -9,8 +9,8 @@ Skew: one person may own a large share of all orders.  Distinct counts run as
 two-phase aggregations (deduplicate person and order, then count), and
 per-person date logic first collapses purchases to one row per person and day,
 so a per-person window holds at most one row per calendar day.  Where row-level
-data meets a per-person aggregate, very frequent persons are joined by
-broadcast (``martlens.functions.skew.join_per_key``).
+data meets a per-person aggregate, very frequent persons are spread over
+several tasks by salting (``martlens.functions.skew.join_per_key``).
 """
 
 from __future__ import annotations
@@ -231,7 +231,7 @@ def labelled_customer_rows(orders: DataFrame, customers: DataFrame, hot_rows: in
     """``(customer_id, customer_type)`` for every customer row with a non-null person.
 
     A person's order count stands in for their number of customer rows when
-    very frequent persons are split off to a broadcast join.
+    very frequent persons are spread over several tasks by salting.
     """
     labels = (
         person_order_counts(orders, customers)
@@ -462,8 +462,8 @@ def monthly_new_vs_returning_orders(
     """Distinct orders per month from first-day purchases (``new``) and later ones (``returning``).
 
     The first date is joined back from a per-person aggregate that also counts
-    each person's pairs; persons with more than ``hot_rows`` pairs are joined
-    by broadcast, so a very frequent person never fills one task.
+    each person's pairs; persons with more than ``hot_rows`` pairs are spread
+    over several salted tasks, so a very frequent person never fills one task.
     """
     pairs = person_orders(orders, customers).where(F.col(PERSON).isNotNull())
     pairs = pairs.withColumn("purchase_date", purchase_date(F.col("order_purchase_timestamp")))

@@ -82,12 +82,12 @@ def test_hot_order_is_split_in_the_fact_join(skew_session):
     assert fact.count() == items.count()
 
 
-def test_hot_person_is_joined_by_broadcast(skew_session):
+def test_hot_person_is_spread_over_salts(skew_session):
     orders, _, customers = _made_up_tables(skew_session)
     result = persons.monthly_new_vs_returning_orders(orders, customers, hot_rows=1000)
     plan = _final_plan(result)
-    # The hot person's rows leave the shuffled side by a broadcast anti-join before its exchange.
-    assert re.search(r"BroadcastHashJoin \[[^\]]*\], \[[^\]]*\], LeftAnti", plan)
+    # The person join is one shuffle join on the person and a salt.
+    assert re.search(r"SortMergeJoin \[customer_unique_id#\d+, _salt#\d+\]", plan)
     assert sum(r.orders for r in result.collect()) == orders.count()
     plain = persons.monthly_new_vs_returning_orders(orders, customers)
     assert sorted(result.collect()) == sorted(plain.collect())
@@ -102,3 +102,41 @@ def test_split_join_equals_plain_join_for_any_weights(spark):
     split = join_per_key(rows, per_key, "key", "weight", hot_rows=2)
     plain = rows.join(per_key.drop("weight"), "key", "inner")
     assert sorted(split.collect()) == sorted(plain.collect())
+
+
+NO_SPLIT_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+def test_hot_key_rows_spread_over_tasks(spark):
+    # Made-up rows: key "hot" holds 3,000 distinct rows, "cold" one; with hot_rows=500 the hot key
+    # gets 6 salts.  Broadcast and adaptive splitting are off, so only the salts can spread it.
+    previous = {key: spark.conf.get(key, None) for key in NO_SPLIT_SETTINGS}
+    for key, value in NO_SPLIT_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(3000).select(F.lit("hot").alias("key"), F.col("id")).unionByName(
+            spark.createDataFrame([("cold", 0)], "key string, id long")
+        )
+        per_key = spark.createDataFrame([("hot", 1, 3000), ("cold", 2, 1)], "key string, value int, weight int")
+
+        def hot_task_sizes(joined):
+            tasks = joined.where(F.col("key") == "hot").groupBy(F.spark_partition_id().alias("task")).count()
+            return [r["count"] for r in tasks.collect()]
+
+        plain = rows.join(per_key.drop("weight"), "key", "inner")
+        assert hot_task_sizes(plain) == [3000]
+        split = join_per_key(rows, per_key, "key", "weight", hot_rows=500)
+        assert split.count() == 3001
+        sizes = hot_task_sizes(split)
+        assert sum(sizes) == 3000 and len(sizes) > 1 and max(sizes) <= 1500
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
