@@ -75,3 +75,21 @@ def test_preview_rows_are_rows_of_their_table(raw, fact, rows):
         assert shown.count() == min(rows, table.count())
         # Multiset containment: every shown row, with its multiplicity, is a row of the table.
         assert shown.exceptAll(table).count() == 0
+
+
+def test_salting_every_person_changes_no_result(raw, fact):
+    # hot_rows=1 salts every person with more than one row, so each salted join runs its hot path.
+    for salted, plain in (
+        (persons.labelled_customer_rows(raw.orders, raw.customers, hot_rows=1),
+         persons.labelled_customer_rows(raw.orders, raw.customers)),
+        (persons.repeat_customer_rows(raw.orders, raw.customers, hot_rows=1),
+         persons.repeat_customer_rows(raw.orders, raw.customers)),
+        (persons.monthly_new_vs_returning_orders(raw.orders, raw.customers, hot_rows=1),
+         persons.monthly_new_vs_returning_orders(raw.orders, raw.customers)),
+        (categories.category_repeat_timing(fact, raw.orders, raw.customers, raw.products, hot_rows=1),
+         categories.category_repeat_timing(fact, raw.orders, raw.customers, raw.products)),
+        (categories.repeat_rate_by_first_category(fact, raw.orders, raw.customers, raw.products, hot_rows=1),
+         categories.repeat_rate_by_first_category(fact, raw.orders, raw.customers, raw.products)),
+    ):
+        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+        assert salted.count() == plain.count()
