@@ -7,91 +7,66 @@ function, of the hashes that may repeat.  The second pass probes it: rows that
 miss are unique and pass straight through; only the others are shuffled and
 grouped by their full SHA-256.  False positives cost a little shuffling and
 never change the result.
-
-The bitmap is broadcast.  It takes at most ``MAX_FILTER_BITS / 8`` bytes
-whatever the input; beyond its capacity more rows take the grouped path.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlens.llm.membership import bitmap, bitmap_size, cell, probe, split, without
 from martlens.llm.staging import documents, staged
 
-BITS_PER_ROW = 32
-MAX_FILTER_BITS = 2**29
-
-
-def _filter_bits(rows: int) -> int:
-    """Size of the filter: a power of two of about ``BITS_PER_ROW`` per row, within its bound."""
-    return min(MAX_FILTER_BITS, 2 ** math.ceil(math.log2(max(rows, 1) * BITS_PER_ROW)))
-
-
-def repeated_filter(rows: DataFrame, hash_column: str, bits: int) -> DataFrame:
-    """Bitmaps (``bucket``, ``bitmap``) of the cells that two or more rows hit."""
-    cells = rows.groupBy(_cell(hash_column, bits).alias("cell")).agg(F.count("*").alias("hits"))
-    repeated = cells.where("hits > 1")
-    return repeated.groupBy(F.bitmap_bucket_number("cell").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("cell")).alias("bitmap")
-    )
 
-
-def _cell(hash_column: str, bits: int):
-    return F.pmod(F.xxhash64(hash_column), F.lit(bits)) + 1
-
-
-def _is_set(bitmap, position):
-    """Whether a bit of a bitmap is set; false for a missing bitmap."""
-    byte = F.conv(F.hex(F.substring(bitmap, F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+def text_sha256(text: Column) -> Column:
+    """Lower-case hex SHA-256 of a text in UTF-8; null counts as empty."""
+    return F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256)
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when their UTF-8 bytes are; null counts as empty.  Of equal
-    texts the row with the largest id is kept, and a known id wins over null.
-    Rows that repeat both id and text count in ``group_size`` and share one
-    decision.  Other columns, whatever their names, play no part; an empty
-    table gives an empty result.
+    texts the row with the largest id is kept, and a known id wins over null;
+    of rows that repeat both id and text exactly one is kept.  Other columns,
+    whatever their names, play no part; an empty table gives an empty result.
     """
     fingerprints = staged(
-        docs.select(
-            docs[id_column].alias("doc_id"),
-            F.sha2(F.coalesce(docs[text_column].cast("string"), F.lit("")), 256).alias("text_sha256"),
-        ),
-        "fingerprints",
+        docs.select(docs[id_column].alias("doc_id"), text_sha256(docs[text_column]).alias("text_sha256")), "fingerprints"
     )
-    bits = _filter_bits(fingerprints.count())
-    bitmaps = repeated_filter(fingerprints, "text_sha256", bits)
-    cell = _cell("text_sha256", bits)
-    probed = fingerprints.withColumn("bucket", F.bitmap_bucket_number(cell)).join(F.broadcast(bitmaps), "bucket", "left")
-    marked = staged(
-        probed.select("doc_id", "text_sha256", _is_set(F.col("bitmap"), F.bitmap_bit_position(cell)).alias("may_repeat")),
-        "probed",
+    bits = bitmap_size(fingerprints.count())
+    at = cell(bits, "text_sha256")
+    repeated = fingerprints.groupBy(at.alias("cell")).agg(F.count("*").alias("hits")).where("hits > 1")
+    marked = staged(probe(fingerprints, bitmap(repeated), at, "may_repeat"), "probed")
+
+    unique = marked.where(~F.col("may_repeat")).select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
     )
-    unique = marked.where(~F.col("may_repeat")).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("bigint")})
-    suspects = marked.where("may_repeat")
+    rows = staged(marked.where("may_repeat").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("copies")), "suspects")
     groups = staged(
-        suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "groups"
+        rows.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size")), "groups"
     )
-    columns = ["doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
-    return unique.select(*columns).unionByName(suspects.join(groups, "text_sha256").select(*columns))
+    grouped = rows.join(groups, "text_sha256").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
+    return unique.unionByName(grouped.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that ``exact_duplicates`` keeps, with all their columns; order is not kept."""
-    found = exact_duplicates(docs, id_column, text_column)
-    return without_ids(docs, found.where(~F.col("kept")), id_column)
-
+    """The documents that ``exact_duplicates`` keeps, with all their columns; order is not kept.
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Documents whose id is not among ``dropped.doc_id``; rows without an id stay."""
-    gone = staged(dropped.select(F.col("doc_id").alias("dropped_id")), "dropped")
-    return docs.join(gone, docs[id_column] == gone["dropped_id"], "left_anti")
+    Of rows that repeat both id and text any one is kept.
+    """
+    found = exact_duplicates(docs, id_column, text_column).where(~F.col("kept"))
+    same_id = F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    gone = staged(found.select("doc_id", "text_sha256", same_id.alias("same_id")).distinct(), "dropped")
+    key = [docs[id_column], text_sha256(docs[text_column])]
+    kept = without(docs, gone.select(F.col("doc_id").alias("_gone_id"), F.col("text_sha256").alias("_gone_text")), key)
+    # Ids that occur several times with the text that stays: one of their rows comes back.
+    repeated = gone.where("same_id").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+    suspects, _ = split(docs, repeated, key)
+    matches = key[0].eqNullSafe(repeated["_kept_id"]) & (key[1] == repeated["_kept_text"])
+    once = suspects.join(repeated, matches).dropDuplicates(["_kept_id", "_kept_text"]).drop("_kept_id", "_kept_text")
+    return kept.unionByName(once)
 
 
 def corpus_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ function that made them has returned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martlens.sources.lake import join, new_run_id, shared_root
 
@@ -20,6 +20,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def documents(spark, source_dir: str) -> DataFrame:
+def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``documents`` table of a source folder."""
     return spark.read.parquet(join(source_dir, "documents.parquet"))
