@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.functions.skew import join_per_key
+from martlens.llm.blocks import meetings
 from martlens.llm.components import components
 from martlens.llm.membership import split, without
 from martlens.llm.staging import documents, staged
@@ -179,21 +180,13 @@ def _links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> Da
     members = staged(found.join(classes, "class").select("class", "family", "first_id", "set_id", "n_shingles"), "members")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES))
     sizes = staged(members.groupBy("family").agg(blocks.alias("blocks"), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles")), "families")
-    # Tasks compare several small families, or two blocks of a large one, at a time.
-    bundles = sizes.agg(F.ceil(F.sum(F.col("blocks") * F.col("shingles")) / BLOCK_SHINGLES)).first()[0] or 1
+    tasks = sizes.agg(F.ceil(F.sum(F.col("blocks") * F.col("shingles")) / BLOCK_SHINGLES)).first()[0] or 1
     placed = join_per_key(members, sizes.select("family", "blocks", "n"), "family", "n")
 
     suspects, _ = split(texts, members.select("first_id"), [texts["doc_id"]])
     sets = suspects.join(placed, suspects["doc_id"] == placed["first_id"]).select("text", "class", "family", "blocks", "set_id")
-    block = F.pmod(F.xxhash64("class"), F.col("blocks"))
-    pairs = (
-        sets.mapInArrow(_member_sets(words), "class bigint, family bigint, blocks bigint, shingles binary")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-        .select("class", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "shingles")
-        .withColumn("bundle", F.pmod(F.xxhash64("family", "low", "high"), F.lit(bundles)))
-    )
-    return pairs.groupBy("bundle").applyInPandas(_linker(percent), "a bigint, b bigint")
+    hashed = sets.mapInArrow(_member_sets(words), "class bigint, family bigint, blocks bigint, shingles binary")
+    return meetings(hashed, "family", "class", tasks).groupBy("task").applyInPandas(_linker(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
