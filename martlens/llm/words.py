@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 18
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -75,6 +75,8 @@ def _slice_words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.nda
         return starts, np.zeros(0, np.uint64)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
-    powers = np.multiply.accumulate(np.concatenate([[1], np.full(int(lengths.max()), _BASE, np.uint64)]).astype(np.uint64))
+    powers = np.full(int(lengths.max()), _BASE, dtype=np.uint64)
+    powers[0] = 1
+    powers = np.multiply.accumulate(powers)
     values = np.where(inside[starts[0] :], _BYTE_VALUE[data[starts[0] :]] * powers[place], np.uint64(0))
     return starts, mix(np.add.reduceat(values, starts - starts[0]))
