@@ -41,11 +41,22 @@ START, END = np.uint64(1), np.uint64(2)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(values).tobytes(), 1)
+    """Compressed values; their bytes are stored by place, so that those that are mostly zero vanish."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(places.tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), kind)
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+def _packed_ascending(values: np.ndarray) -> bytes:
+    return _packed(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def _unpacked_ascending(data: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(_unpacked(data, kind), dtype=kind)
 
 
 def _with_ends(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -74,9 +85,9 @@ def _block(batch: pa.RecordBatch, number: int) -> dict:
         "ends": _packed(ends),
         "learned": int(learned.sum()),
         "n_pairs": len(pairs),
-        "words": _packed(words),
+        "words": _packed_ascending(words),
         "word_counts": _packed(np.bincount(word, learned, len(words)).astype("<u4")),
-        "pairs": _packed(pairs),
+        "pairs": _packed_ascending(pairs),
         "pair_counts": _packed(np.bincount(pair, learned, len(pairs)).astype("<u4")),
         "tokens": _packed(pair.astype("<u4")),
     }
@@ -114,9 +125,9 @@ def _ask_words(shards: int):
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, counts = _unpacked(row["words"], "<u8"), _unpacked(row["word_counts"], "<u4")
+                words, counts = _unpacked_ascending(row["words"], "<u8"), _unpacked(row["word_counts"], "<u4")
                 slices = _slices(np.arange(len(words)), _shard(words, shards), shards)
-                found = [{"shard": s, "block": row["block"], "keys": _packed(words[i]), "counts": _packed(counts[i])} for s, i in slices]
+                found = [{"shard": s, "block": row["block"], "keys": _packed_ascending(words[i]), "counts": _packed(counts[i])} for s, i in slices]
                 yield pa.RecordBatch.from_pylist(found)
 
     return ask
@@ -124,7 +135,7 @@ def _ask_words(shards: int):
 
 def _count_words(hot_count: float):
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = [_unpacked(k, "<u8") for k in rows["keys"]]
+        keys = [_unpacked_ascending(k, "<u8") for k in rows["keys"]]
         counts = np.concatenate([_unpacked(c, "<u4") for c in rows["counts"]])
         words, index = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(index, counts, len(words)).astype("<u8")
@@ -147,18 +158,20 @@ def _pair_shards(words: np.ndarray, pairs: np.ndarray, parts: dict[int, int], sh
     return contexts[before], (successors >> np.uint64(32)).astype("<u4"), _shard(mix(contexts[before] + mix(successors) % spread), shards)
 
 
-def _ask_pairs(parts: dict[int, int], shards: int):
+def _ask_pairs(parts: dict[int, int], shards: int, only: np.ndarray | None = None):
+    """Pairs for each shard; ``only`` those of some contexts, if given."""
+
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                contexts, successors, shard = _pair_shards(_unpacked(row["words"], "<u8"), _unpacked(row["pairs"], "<i8"), parts, shards)
-                counts = _unpacked(row["pair_counts"], "<u4")
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"shard": s, "block": row["block"], "keys": _packed(contexts[i]), "successors": _packed(successors[i]), "counts": _packed(counts[i])}
-                        for s, i in _slices(np.argsort(shard, kind="stable"), shard, shards)
-                    ]
-                )
+                contexts, successors, shard = _pair_shards(_unpacked_ascending(row["words"], "<u8"), _unpacked_ascending(row["pairs"], "<i8"), parts, shards)
+                counts, order = _unpacked(row["pair_counts"], "<u4"), np.argsort(shard, kind="stable")
+                if only is not None:
+                    order = order[np.isin(contexts[order], only)]
+                for number, i in _slices(order, shard, shards):
+                    columns = _packed(contexts[i]), _packed(successors[i]), _packed(counts[i])
+                    found = dict(zip(("shard", "block", "keys", "successors", "counts"), (number, row["block"], *columns)))
+                    yield pa.RecordBatch.from_pylist([found])
 
     return ask
 
@@ -172,15 +185,10 @@ def _merged(rows: pd.DataFrame):
     return contexts, pairs[counts > 0], counts[counts > 0], asked
 
 
-def _hot_contexts(hot: np.ndarray):
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        contexts, pairs, counts, _ = _merged(rows)
-        number = pairs >> 32
-        successors, total = np.bincount(number, minlength=len(contexts)), np.bincount(number, counts, len(contexts))
-        chosen = np.isin(contexts, hot)
-        return pd.DataFrame({"context": contexts[chosen].view(np.int64), "successors": successors[chosen], "total": total[chosen].astype(np.int64)})
-
-    return count
+def _count_contexts(rows: pd.DataFrame) -> pd.DataFrame:
+    contexts, pairs, counts, _ = _merged(rows)
+    successors, total = np.bincount(pairs >> 32, minlength=len(contexts)), np.bincount(pairs >> 32, counts, len(contexts))
+    return pd.DataFrame({"context": contexts.view(np.int64), "successors": successors, "total": total.astype(np.int64)})
 
 
 def _answer_pairs(totals: dict[int, tuple[int, int]]):
@@ -214,7 +222,7 @@ def _scorer(learned: int, distinct: int, parts: dict[int, int], shards: int):
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, pairs = _unpacked(row["words"], "<u8"), _unpacked(row["pairs"], "<i8")
+                words, pairs = _unpacked_ascending(row["words"], "<u8"), _unpacked_ascending(row["pairs"], "<i8")
                 known = np.concatenate([_unpacked(a["totals"], "<u8") for a in row["word_answers"]]).astype(float)
                 alone = (known + ADDED) / (learned + ADDED * (distinct + 1))
                 shard = _pair_shards(words, pairs, parts, shards)[2]
@@ -270,14 +278,15 @@ def score_documents(docs: DataFrame, folds: int = 10, shard_entries: int = SHARD
     hot = [_unpacked(row["hot"], "<u8").reshape(2, -1) for row in word_answers.where("hot IS NOT NULL").select("hot").collect()]
     parts = {int(w): int(-(-n // max(hot_count, 1))) for words, counts in hot for w, n in zip(words.tolist(), counts.tolist())} if shards > 1 else {}
 
+    pairs = blocks.select("block", "words", "pairs", "pair_counts")
     schema = "shard bigint, block bigint, keys binary, successors binary, counts binary"
-    asked = blocks.select("block", "words", "pairs", "pair_counts").mapInArrow(_ask_pairs(parts, shards), schema)
     totals = {}
     if parts:
-        names = np.array(sorted(parts), dtype=np.uint64)
-        counted = asked.groupBy("shard").applyInPandas(_hot_contexts(names), "context bigint, successors bigint, total bigint")
-        summed = counted.groupBy("context").agg(F.sum("successors"), F.sum("total")).where("context IS NOT NULL").collect()
+        spread = pairs.mapInArrow(_ask_pairs(parts, shards, np.array(sorted(parts), dtype=np.uint64)), schema)
+        counted = spread.groupBy("shard").applyInPandas(_count_contexts, "context bigint, successors bigint, total bigint")
+        summed = counted.groupBy("context").agg(F.sum("successors"), F.sum("total")).collect()
         totals = {context % 2**64: (successors, total) for context, successors, total in summed if total}
+    asked = pairs.mapInArrow(_ask_pairs(parts, shards), schema)
     answers = asked.groupBy("shard").applyInPandas(_answer_pairs(totals), "block bigint, shard bigint, codes binary, backoff binary")
 
     by_word = word_answers.groupBy("block").agg(_by_shard("totals").alias("word_answers"))
