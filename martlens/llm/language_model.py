@@ -2,7 +2,7 @@
 
 The model is as large as the corpus demands, so it lives in shards, and texts meet it by
 asking.  Documents are gathered in blocks of about ``BLOCK_TOKENS`` tokens.  A block asks once
-for each distinct word and word pair in it, and keeps the order of its tokens to itself:
+for each distinct word and word pair in it, and keeps to itself which document has which:
 
 1. word shards add up the counts that blocks bring along and return the totals;
 2. pair shards do the same for pairs, build a trie of discounted probabilities over them and
@@ -70,7 +70,10 @@ def _with_ends(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _block(batch: pa.RecordBatch, number: int) -> dict:
-    """Distinct words and pairs of some documents with their counts in training texts, and the pairs in order."""
+    """Distinct words and pairs of some documents with their counts in training texts, and each document's pairs.
+
+    A document's score is a sum, so its pairs are kept in ascending order, which takes least room.
+    """
     tokens, ends = _with_ends(*word_hashes(batch["text"]))
     sizes = np.diff(ends, prepend=0)
     learned = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), sizes).astype(np.float64)
@@ -89,7 +92,7 @@ def _block(batch: pa.RecordBatch, number: int) -> dict:
         "word_counts": _packed(np.bincount(word, learned, len(words)).astype("<u4")),
         "pairs": _packed_ascending(pairs),
         "pair_counts": _packed(np.bincount(pair, learned, len(pairs)).astype("<u4")),
-        "tokens": _packed(pair.astype("<u4")),
+        "tokens": _packed_ascending(np.sort(np.repeat(np.arange(len(sizes)), sizes) * len(pairs) + pair)),
     }
 
 
@@ -232,7 +235,7 @@ def _scorer(learned: int, distinct: int, parts: dict[int, int], shards: int):
                 backoff[order] = np.concatenate([_unpacked(a["backoff"], "u1") for a in row["pair_answers"]])
                 word = pairs % len(words)
                 rest = np.where(backoff > 0, probability(backoff), 1.0)
-                tokens, ends = _unpacked(row["tokens"], "<u4"), _unpacked(row["ends"], "<i8")
+                tokens, ends = _unpacked_ascending(row["tokens"], "<i8") % len(pairs), _unpacked(row["ends"], "<i8")
                 starts = np.concatenate([[0], ends[:-1]])
                 sums = [
                     np.add.reduceat(values[tokens], starts)
