@@ -28,7 +28,7 @@ from martlens.functions.skew import join_per_key
 from martlens.llm.blocks import meetings
 from martlens.llm.components import components
 from martlens.llm.membership import split, without
-from martlens.llm.staging import documents, staged
+from martlens.llm.staging import documents, in_parts, staged
 from martlens.llm.words import mix, word_hashes
 
 CHUNKS = 13
@@ -74,7 +74,7 @@ def _signature(shingles: np.ndarray) -> bytes:
 
 def _sketcher(words: int):
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = [(len(s), _set_id(s), _signature(s) if len(s) else b"") for s in shingle_sets(batch["text"], words)]
             sizes, ids, signatures = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -163,7 +163,7 @@ def _linker(percent: int):
 
 def _member_sets(words: int):
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = list(shingle_sets(batch["text"], words))
             same = pa.array([_set_id(s) == i for s, i in zip(found, batch["set_id"].to_pylist())], pa.bool_())
             columns = [batch[name] for name in ("class", "family", "blocks")]

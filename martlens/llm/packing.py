@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from martlens.llm.staging import documents, staged
+from martlens.llm.staging import documents, in_parts, staged
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -50,8 +50,11 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        ids = []
+        for begin in range(0, len(words), 5000):  # encodings are a hundred times larger than their ids
+            found = self._tokenizer.encode_batch_fast(words[begin : begin + 5000], add_special_tokens=False)
+            ids.extend(np.array(e.ids, dtype="<u4").tobytes() for e in found)
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -80,7 +83,7 @@ def _cutter(path: str, length: int, end_id: int):
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(path)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows, starts, totals, pieces = [], [], [], []
             for row, text in enumerate(batch["text"]):
                 ids = tokenizer.encode(text.as_py() or "") + end

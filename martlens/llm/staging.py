@@ -8,6 +8,9 @@ function that made them has returned.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.sources.lake import join, new_run_id, shared_root
@@ -23,3 +26,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ``documents`` table of a source folder."""
     return spark.read.parquet(join(source_dir, "documents.parquet"))
+
+
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in parts of a few rows, so that what a task derives from them stays small."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
