@@ -43,7 +43,8 @@ WHERE o.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM customers c WHERE c.cus
 
 
 def _keys(df: DataFrame, column: str) -> DataFrame:
-    return df.select(column).where(F.col(column).isNotNull()).distinct()
+    """Keys for an anti join; left as they are, since adaptive execution splits hot keys only of plain inputs."""
+    return df.select(column).where(F.col(column).isNotNull())
 
 
 def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -35,6 +35,9 @@ ANALYTICS = "analytics"
 QUARANTINE = "quarantine"
 EXPORTS = "exports"
 
+# Text survives a round trip: outer spaces stay, and quotes are doubled as CSV parsers expect.
+CSV_TEXT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 LOAD_RAW_LAYER_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in RAW_SCHEMAS
 )
@@ -211,13 +214,13 @@ def export_dashboard_extracts(
         "category_pareto": extracts.category_pareto(fact, products),
     }
     paths = {
-        name: write_run(df.coalesce(1), join(out, name), run, fmt="csv", header=True, encoding="UTF-8")
+        name: write_run(df.coalesce(1), join(out, name), run, fmt="csv", header=True, **CSV_TEXT)
         for name, df in frames.items()
     }
     for name in frames:
         commit_run(spark, join(out, name), run)
     counts = [
-        spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+        spark.read.options(header=True, multiLine=True, **CSV_TEXT).csv(path)
         .agg(F.count("*").alias("row_count"))
         .select(F.lit(name).alias("extract_name"), "row_count")
         for name, path in paths.items()
@@ -232,22 +235,23 @@ def export_dashboard_extracts(
 
 
 NULL_MONTH = "no-purchase-time"
+MONTHS_PER_WRITE = 6
 
 
 def incremental_fact_by_month(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, max_batches: int | None = None
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Append the fact one purchase month per commit and return the committed fact.
 
-    The months not yet committed are built together in one join of their
-    orders with the item lines, written as one staging run partitioned by
-    month (a rebalance lets adaptive execution split a busy month over several
-    files).  Each month is then committed on its own by a marker naming its
-    partition folder.  Staged but uncommitted months are never read; on a
-    later call only uncommitted months are built again, so a stop leaves no
-    partial or doubled month.  ``max_batches`` limits the months committed by
-    this call.  The month list comes from the orders and is bounded by the
-    calendar.
+    The months not yet committed are built ``MONTHS_PER_WRITE`` at a time: one
+    join of their orders with the item lines, written as a staging run
+    partitioned by month (a rebalance lets adaptive execution split a busy
+    month over several files).  Each month is then committed on its own by a
+    marker naming its partition folder, before the next months are built.
+    Staged but uncommitted months are never read; a later call builds only
+    uncommitted months, so a stop loses at most one write and leaves no partial
+    or doubled month.  The month list comes from the orders and is bounded by
+    the calendar.
     """
     lake = lake_dir or default_lake(spark)
     root = join(lake, ANALYTICS, "fact_order_items_by_month", source_key(source_dir))
@@ -261,8 +265,8 @@ def incremental_fact_by_month(
     months = sorted(r["month"] for r in month_keys.collect())
     committed = set(list_markers(spark, markers))
     pending = [m for m in months if m not in committed]
-    to_commit = pending[:max_batches] if max_batches is not None else pending
-    if to_commit:
+    for first in range(0, len(pending), MONTHS_PER_WRITE):
+        to_commit = pending[first : first + MONTHS_PER_WRITE]
         orders = raw.orders.where(month_key(F.col("order_purchase_timestamp")).isin(to_commit))
         batch = model.fact_order_items(raw.items, orders).withColumn("month_key", month_key(F.col("order_date")))
         staged = join(root, "staging", new_run_id())

@@ -44,18 +44,27 @@ def table_path(source_dir: str, name: str, extension: str = "parquet") -> str:
 
 
 def read_parquet_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``<source_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    """Read one raw table from ``<source_dir>/<name>.parquet`` with its declared schema.
+
+    A declared column that the files lack stops the read; it would otherwise be null throughout.
+    """
+    path = table_path(source_dir, name)
+    missing = set(RAW_SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw table from CSV files with a header, failing on malformed values.
 
+    A header that names other columns, or names them in another order, fails the read too.
     Empty fields become null; timestamps are read without a time zone.
     """
     return (
         spark.read.schema(RAW_SCHEMAS[name])
         .option("header", True)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         .option("encoding", "UTF-8")

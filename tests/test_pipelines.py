@@ -12,8 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martlens.plans import pipeline
-from martlens.sources.lake import join, latest_run, source_key
-from martlens.sources.readers import read_csv_table
+from martlens.sources.lake import exists, join, latest_run, source_key
+from martlens.sources.readers import read_csv_table, read_parquet_table
 from tests.compare import assert_same_bag, duckdb_over
 from tests.conftest import table_dir
 
@@ -63,13 +63,21 @@ def test_export_keeps_order_labels_and_nulls(spark, odd, scratch_dir):
     assert shares == sorted(shares)
 
 
-def test_incremental_fact_resumes_without_loss_or_doubling(spark, odd, scratch_dir):
+def test_incremental_fact_resumes_without_loss_or_doubling(spark, odd, scratch_dir, monkeypatch):
     path, con = odd
-    partial = pipeline.incremental_fact_by_month(spark, path, lake_dir=scratch_dir, max_batches=4)
-    first = partial.count()
-    assert first > 0
-    again = pipeline.incremental_fact_by_month(spark, path, lake_dir=scratch_dir, max_batches=3)
-    assert again.count() > first
+    committed, commit = [], pipeline.create_marker
+
+    def stop_after_eight(session, marker, text=""):
+        if len(committed) == 8:
+            raise OSError("the write was stopped")
+        committed.append(marker)
+        commit(session, marker, text)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(pipeline, "create_marker", stop_after_eight)
+        with pytest.raises(OSError):
+            pipeline.incremental_fact_by_month(spark, path, lake_dir=scratch_dir)
+    assert all(exists(spark, marker) for marker in committed)
     final = pipeline.incremental_fact_by_month(spark, path, lake_dir=scratch_dir)
     assert_same_bag(final, con, pipeline.INCREMENTAL_FACT_BY_MONTH_SQL)
     rerun = pipeline.incremental_fact_by_month(spark, path, lake_dir=scratch_dir)
@@ -116,3 +124,11 @@ def test_source_key_keeps_uri_schemes_and_trailing_slashes_apart():
     assert source_key("s3a://bucket/market/") == source_key("s3a://bucket/market")
     assert source_key("s3a://bucket/market") != source_key("hdfs://bucket/market")
     assert source_key("relative/market") == source_key(os.path.abspath("relative/market") + "/")
+
+
+def test_missing_column_stops_the_load(spark, odd, scratch_dir):
+    path, _ = odd
+    items = spark.read.parquet(join(path, "order_items.parquet")).withColumnRenamed("price", "cost")
+    items.write.parquet(join(scratch_dir, "order_items.parquet"))
+    with pytest.raises(ValueError, match="price"):
+        read_parquet_table(spark, scratch_dir, "order_items")
