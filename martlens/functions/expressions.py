@@ -42,6 +42,19 @@ def ratio(numerator: Column, denominator: Column, places: int, scale: int = 1) -
     return F.round(quotient, places).cast(DecimalType(38, places))
 
 
+def whole_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+    """``numerator / denominator`` of whole numbers, rounded half away from zero, as ``decimal(38, places)``.
+
+    Whole-number division keeps this exact where products of counts and amounts in
+    cents outgrow the operands of ``ratio``.  The denominator is positive.
+    """
+    units = F.abs(numerator).cast("decimal(38,0)") * F.lit(10**places).cast("decimal(38,0)")
+    divisor = denominator.cast("decimal(38,0)")
+    rounded = F.call_function("div", units * 2 + divisor, divisor * 2)
+    signed = F.when(numerator < 0, -rounded).otherwise(rounded)
+    return (signed.cast("decimal(19,0)") / F.lit(10**places).cast(DecimalType(places + 1, 0))).cast(DecimalType(38, places))
+
+
 def purchase_date(timestamp: Column) -> Column:
     """Calendar date of a timestamp without time zone."""
     return F.to_date(timestamp)

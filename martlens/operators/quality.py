@@ -7,11 +7,13 @@ are exact: case, spaces and accents make ids differ.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlens.functions.skew import join_per_key
 from martlens.functions.sql_text import PRODUCT_VERSIONS_SQL
 from martlens.operators.model import dim_products
+from martlens.sources.readers import RawTables
 
 ORPHAN_ITEMS_SQL = """
 SELECT i.* FROM order_items i
@@ -91,6 +93,45 @@ def conflicting_product_rows(products: DataFrame) -> DataFrame:
     return conflicting_keys(dim_products(products), "product_id")
 
 
+def unmatched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """Whole rows whose non-null ``column`` occurs in no row of ``others``."""
+    known = rows.where(F.col(column).isNotNull())
+    return known.join(_keys(others, column), column, "left_anti").select(*rows.columns)
+
+
+def conflicting_rows(df: DataFrame, key: str) -> DataFrame:
+    """The distinct rows, with their ``copies``, of non-null keys that have more than one."""
+    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    several = versions.groupBy(key).agg(F.count("*").alias("versions")).where("versions > 1")
+    return join_per_key(versions, several, key, "versions").select(*df.columns, "copies")
+
+
+def failing_rows(raw: RawTables) -> list[tuple[str, str, DataFrame, Column]]:
+    """Every key and reference check: table, check, whole failing rows and the aggregate that counts failures.
+
+    Repeated and conflicting rows come once with their ``copies``.  Orders without items or
+    customer and conflicting keys are counted by key, everything else by row.
+    """
+    rows, surplus = F.count("*"), F.sum(F.col("copies") - 1)
+    by_order, by_customer, by_product = (F.count_distinct(c) for c in ("order_id", "customer_id", "product_id"))
+    orders, items, customers, products = raw.orders, raw.items, raw.customers, raw.products
+    return [
+        ("market_orders", "null_key", orders.where("order_id IS NULL"), rows),
+        ("market_orders", "duplicate_rows", duplicate_rows(orders), surplus),
+        ("market_orders", "no_items", unmatched(orders, items, "order_id"), by_order),
+        ("market_orders", "no_customer", unmatched(orders, customers, "customer_id"), by_customer),
+        ("order_items", "null_key", items.where("order_id IS NULL"), rows),
+        ("order_items", "duplicate_rows", duplicate_rows(items), surplus),
+        ("order_items", "orphan_order", unmatched(items, orders, "order_id"), rows),
+        ("order_items", "unknown_product", unmatched(items, products, "product_id"), rows),
+        ("customers", "duplicate_rows", duplicate_rows(customers), surplus),
+        ("customers", "conflicting_key", conflicting_rows(customers, "customer_id"), by_customer),
+        ("products", "duplicate_rows", duplicate_rows(products), surplus),
+        ("products", "conflicting_key", conflicting_rows(products, "product_id"), by_product),
+        ("products", "null_category", products.where("product_category_name IS NULL"), rows),
+    ]
+
+
 def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct (order id, customer id) pairs whose customer id is null or has no customer row."""
     return (

@@ -8,11 +8,14 @@ stop never reads a half-written run, and nothing is appended twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from martlens.functions.sql_text import FACT_SQL
-from martlens.operators import model, profiling, quality
+from martlens.operators import categories, growth, model, persons, profiling, quality
 from martlens.plans import extracts
 from martlens.sources.lake import (
     commit_run,
@@ -27,7 +30,7 @@ from martlens.sources.lake import (
     source_key,
     write_run,
 )
-from martlens.sources.readers import RawTables, load_raw_tables, read_csv_table
+from martlens.sources.readers import CSV_TEXT, RawTables, load_raw_tables, raw_tables, read_csv_table
 from martlens.sources.schemas import FACT_ORDER_ITEMS, RAW_SCHEMAS
 
 RAW = "raw"
@@ -35,9 +38,6 @@ ANALYTICS = "analytics"
 QUARANTINE = "quarantine"
 EXPORTS = "exports"
 
-# Text survives a round trip: outer spaces stay, and quotes are doubled as CSV parsers expect.
-CSV_TEXT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 LOAD_RAW_LAYER_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in RAW_SCHEMAS
 )
@@ -57,6 +57,37 @@ EXPORT_DASHBOARD_EXTRACTS_SQL = " UNION ALL ".join(
 
 INCREMENTAL_FACT_BY_MONTH_SQL = FACT_SQL
 
+KPIS_FROM_STORED_MODEL_SQL = " UNION ALL ".join(
+    f"SELECT '{kpi}' AS kpi, CAST({label} AS VARCHAR) AS label, '{measure}' AS measure, "
+    f"CAST({measure} AS DECIMAL(38,6)) AS value FROM ({sql})"
+    for kpi, label, measures, sql in (
+        ("total_revenue", "NULL", ["total_revenue"], growth.TOTAL_REVENUE_SQL),
+        ("total_orders", "NULL", ["total_orders"], growth.TOTAL_ORDERS_SQL),
+        ("total_customers", "NULL", ["total_customers"], growth.TOTAL_CUSTOMERS_SQL),
+        ("average_order_value", "NULL", ["average_order_value"], growth.AVERAGE_ORDER_VALUE_SQL),
+        ("monthly_revenue", "CAST(month AS DATE)", ["monthly_revenue"], growth.MONTHLY_REVENUE_SQL),
+        ("monthly_orders", "CAST(month AS DATE)", ["monthly_orders"], growth.MONTHLY_ORDERS_SQL),
+        ("customer_type_counts", "customer_type", ["customer_count"], persons.CUSTOMER_TYPE_COUNTS_SQL),
+        ("revenue_by_customer_type", "customer_type", ["total_revenue"], persons.REVENUE_BY_CUSTOMER_TYPE_SQL),
+        ("days_to_repeat", "days_to_repeat", ["repeat_order_count"], persons.DAYS_TO_REPEAT_SQL),
+        ("repeat_buckets", "repeat_bucket", ["repeat_orders"], persons.REPEAT_BUCKETS_SQL),
+        (
+            "category_repeat_share",
+            "category",
+            ["total_order_items", "repeat_items", "repeat_share_perc"],
+            categories.CATEGORY_REPEAT_SHARE_SQL,
+        ),
+        ("category_revenue_share", "category", ["revenue", "revenue_share"], categories.CATEGORY_REVENUE_SHARE_SQL),
+        (
+            "category_cumulative_share",
+            "category",
+            ["revenue", "cumulative_revenue_share"],
+            categories.CATEGORY_CUMULATIVE_SHARE_SQL,
+        ),
+    )
+    for measure in measures
+)
+
 RAW_QUALITY_CHECKS_SQL = """
 SELECT 'market_orders' AS table_name, 'null_key' AS check_name,
        (SELECT COUNT(*) FROM market_orders WHERE order_id IS NULL) AS failing_rows
@@ -138,10 +169,7 @@ def read_raw_inputs(spark: SparkSession, source_dir: str, source_format: str = "
     if source_format == "parquet":
         return load_raw_tables(spark, source_dir)
     if source_format == "csv":
-        frames = {name: read_csv_table(spark, join(source_dir, f"{name}.csv"), name) for name in RAW_SCHEMAS}
-        return RawTables(
-            frames["market_orders"], frames["order_items"], frames["customers"], frames["products"], frames["sellers"]
-        )
+        return raw_tables({name: read_csv_table(spark, join(source_dir, f"{name}.csv"), name) for name in RAW_SCHEMAS})
     raise ValueError(f"unknown source format {source_format!r}")
 
 
@@ -158,10 +186,7 @@ def load_raw_layer(
 def raw_layer(spark: SparkSession, lake_dir: str | None = None) -> RawTables:
     """The newest committed raw layer."""
     lake = lake_dir or default_lake(spark)
-    frames = {name: read_latest(spark, join(lake, RAW, name)) for name in RAW_SCHEMAS}
-    return RawTables(
-        frames["market_orders"], frames["order_items"], frames["customers"], frames["products"], frames["sellers"]
-    )
+    return raw_tables({name: read_latest(spark, join(lake, RAW, name)) for name in RAW_SCHEMAS})
 
 
 # Star schema -------------------------------------------------------------------------
@@ -185,27 +210,61 @@ def build_star_schema(spark: SparkSession, source_dir: str, lake_dir: str | None
     return _written_counts(spark, paths)
 
 
+# Indicators from the stored model -----------------------------------------------------
+
+
+def _labelled_values(kpi: str, key: str | None, result: DataFrame) -> DataFrame:
+    """A result as ``kpi, label, measure, value`` rows; ``key`` names the column that labels its rows."""
+    label = F.lit(None) if key is None else F.col(key)
+    if key is not None and result.schema[key].dataType == TimestampNTZType():
+        label = F.to_date(label)
+    values = [
+        F.struct(F.lit(name).alias("measure"), F.col(name).cast("decimal(38,6)").alias("value"))
+        for name in result.columns
+        if name != key
+    ]
+    return result.select(F.lit(kpi).alias("kpi"), label.cast("string").alias("label"), F.inline(F.array(*values)))
+
+
+def kpis_from_stored_model(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store the star schema, then report growth, retention and category indicators from the stored tables.
+
+    The join of item lines and orders runs once, for the stored fact, instead of once for
+    each indicator.  One row per indicator, result row and value column.
+    """
+    lake, raw = lake_dir or default_lake(spark), load_raw_tables(spark, source_dir)
+    create_namespaces(spark, lake)
+    stored = {name: spark.read.parquet(path) for name, path in _write_layer(spark, lake, ANALYTICS, star_schema(raw)).items()}
+    fact, products = stored["fact_order_items"], stored["dim_products"]
+    orders, customers = raw.orders, raw.customers
+    reports = [
+        ("total_revenue", None, growth.total_revenue(fact)),
+        ("total_orders", None, growth.total_orders(orders)),
+        ("total_customers", None, growth.total_customers(orders)),
+        ("average_order_value", None, growth.average_order_value(fact, orders)),
+        ("monthly_revenue", "month", growth.monthly_revenue(fact)),
+        ("monthly_orders", "month", growth.monthly_orders(orders)),
+        ("customer_type_counts", "customer_type", persons.customer_type_counts(orders, customers)),
+        ("revenue_by_customer_type", "customer_type", persons.revenue_by_customer_type(fact, orders, customers)),
+        ("days_to_repeat", "days_to_repeat", persons.days_to_repeat(orders, customers)),
+        ("repeat_buckets", "repeat_bucket", persons.repeat_buckets(orders, customers)),
+        ("category_repeat_share", "category", categories.category_repeat_share(fact, orders, customers, products)),
+        ("category_revenue_share", "category", categories.category_revenue_share(fact, products)),
+        ("category_cumulative_share", "category", categories.category_cumulative_share(fact, products)),
+    ]
+    return reduce(DataFrame.unionByName, [_labelled_values(*report) for report in reports])
+
+
 # Dashboard files ---------------------------------------------------------------------
 
 
-def export_dashboard_extracts(
-    spark: SparkSession, source_dir: str, export_dir: str | None = None, lake_dir: str | None = None
-) -> DataFrame:
-    """Write the five dashboard extracts as headed CSV files and report the data rows written.
+def _write_extracts(spark: SparkSession, raw: RawTables, fact: DataFrame, products: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the five extracts as headed CSV files and return the text that the files hold.
 
-    The fact and the product dimension are materialised first, so the five
-    extracts read the written tables instead of repeating the joins.  Each
-    extract is small (one row per month, bucket or category) and is written
+    Each extract is small (one row per month, bucket or category) and is written
     as a single ordered file in its own folder ``<extract>/<run id>/``.
     """
-    lake = lake_dir or default_lake(spark)
-    out = export_dir or join(lake, EXPORTS)
-    raw = load_raw_tables(spark, source_dir)
-    star = star_schema(raw)
     run = new_run_id()
-    stage = join(lake, "staging", run)
-    fact = spark.read.parquet(write_run(star["fact_order_items"], stage, "fact_order_items"))
-    products = spark.read.parquet(write_run(star["dim_products"], stage, "dim_products"))
     frames = {
         "executive_kpis": extracts.executive_kpis(fact, raw.orders, raw.customers),
         "monthly_growth": extracts.monthly_growth(fact, raw.orders),
@@ -219,16 +278,54 @@ def export_dashboard_extracts(
     }
     for name in frames:
         commit_run(spark, join(out, name), run)
-    counts = [
-        spark.read.options(header=True, multiLine=True, **CSV_TEXT).csv(path)
-        .agg(F.count("*").alias("row_count"))
-        .select(F.lit(name).alias("extract_name"), "row_count")
+    reader = spark.read.options(header=True, multiLine=True, **CSV_TEXT)
+    return {
+        name: reader.schema(StructType([StructField(c, StringType()) for c in frames[name].columns])).csv(path)
         for name, path in paths.items()
+    }
+
+
+def export_dashboard_extracts(
+    spark: SparkSession, source_dir: str, export_dir: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """Write the five dashboard extracts as headed CSV files and report the data rows written.
+
+    The fact and the product dimension are materialised first, so the five
+    extracts read the written tables instead of repeating the joins.
+    """
+    lake = lake_dir or default_lake(spark)
+    raw = load_raw_tables(spark, source_dir)
+    star = star_schema(raw)
+    stage = join(lake, "staging", new_run_id())
+    fact = spark.read.parquet(write_run(star["fact_order_items"], stage, "fact_order_items"))
+    products = spark.read.parquet(write_run(star["dim_products"], stage, "dim_products"))
+    written = _write_extracts(spark, raw, fact, products, export_dir or join(lake, EXPORTS))
+    counts = [
+        frame.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("extract_name"), "row_count")
+        for name, frame in written.items()
     ]
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result
+    return reduce(DataFrame.unionByName, counts)
+
+
+def extracts_from_csv(spark: SparkSession, csv_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load the five headed CSV tables, build the star schema from them and write the dashboard extracts.
+
+    Returns what the written files hold: ``extract_name, row_label, column_name, value`` for
+    each value.  ``row_label`` is a row's first column; the one-row summary has none.
+    """
+    lake = lake_dir or default_lake(spark)
+    create_namespaces(spark, lake)
+    loaded = _write_layer(spark, lake, RAW, read_raw_inputs(spark, csv_dir, "csv").by_name())
+    raw = raw_tables({name: spark.read.parquet(path) for name, path in loaded.items()})
+    stored = _write_layer(spark, lake, ANALYTICS, star_schema(raw))
+    fact, products = (spark.read.parquet(stored[name]) for name in ("fact_order_items", "dim_products"))
+    values = []
+    for name, frame in _write_extracts(spark, raw, fact, products, join(lake, EXPORTS)).items():
+        labels = 0 if name == "executive_kpis" else 1
+        label = F.col(frame.columns[0]) if labels else F.lit(None).cast("string")
+        cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in frame.columns[labels:]]
+        values.append(frame.select(F.lit(name).alias("extract_name"), label.alias("row_label"), F.inline(F.array(*cells))))
+    return reduce(DataFrame.unionByName, values)
 
 
 # Monthly fact ------------------------------------------------------------------------
@@ -238,6 +335,17 @@ NULL_MONTH = "no-purchase-time"
 MONTHS_PER_WRITE = 6
 
 
+def _month_key(column: str) -> Column:
+    return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit(NULL_MONTH))
+
+
+def _month_digests(fact: DataFrame) -> set[tuple]:
+    """Month, rows and a sum of row hashes for each month of a fact: equal for equal bags of rows."""
+    row_hash = F.xxhash64(*fact.columns).cast("decimal(38,0)")
+    digests = fact.groupBy(_month_key("order_date").alias("month")).agg(F.count("*"), F.sum(row_hash))
+    return {tuple(row) for row in digests.collect()}
+
+
 def incremental_fact_by_month(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -248,107 +356,65 @@ def incremental_fact_by_month(
     partitioned by month (a rebalance lets adaptive execution split a busy
     month over several files).  Each month is then committed on its own by a
     marker naming its partition folder, before the next months are built.
-    Staged but uncommitted months are never read; a later call builds only
-    uncommitted months, so a stop loses at most one write and leaves no partial
-    or doubled month.  The month list comes from the orders and is bounded by
-    the calendar.
+    Staged but uncommitted months are never read, so a stop loses at most one
+    write and leaves no partial or doubled month.  A later call builds only
+    uncommitted months and those whose source rows have changed since, found by
+    comparing digests; their newest marker counts.  The month list comes from the
+    orders and is bounded by the calendar.
     """
     lake = lake_dir or default_lake(spark)
     root = join(lake, ANALYTICS, "fact_order_items_by_month", source_key(source_dir))
-    markers = join(root, "_committed")
+    markers = join(root, "_months")
     raw = load_raw_tables(spark, source_dir)
 
-    def month_key(column):
-        return F.coalesce(F.date_format(column, "yyyy-MM"), F.lit(NULL_MONTH))
-
-    month_keys = raw.orders.select(month_key(F.col("order_purchase_timestamp")).alias("month")).distinct()
-    months = sorted(r["month"] for r in month_keys.collect())
-    committed = set(list_markers(spark, markers))
-    pending = [m for m in months if m not in committed]
+    def built(months: list[str]) -> DataFrame:
+        return model.fact_order_items(raw.items, raw.orders.where(_month_key("order_purchase_timestamp").isin(months)))
+
+    def stored() -> tuple[list[str], DataFrame]:
+        # Marker names are "<month>@<run>"; in their order the newest of a month comes last.
+        newest = dict(name.split("@") for name in list_markers(spark, markers))
+        folders = [read_marker(spark, join(markers, f"{month}@{run}")) for month, run in newest.items()]
+        rows = spark.read.schema(FACT_ORDER_ITEMS)
+        filled = [folder for folder in folders if folder]
+        return list(newest), rows.parquet(*filled) if filled else spark.createDataFrame([], FACT_ORDER_ITEMS)
+
+    months = {r["month"] for r in raw.orders.select(_month_key("order_purchase_timestamp").alias("month")).distinct().collect()}
+    committed, fact = stored()
+    changed = {digest[0] for digest in _month_digests(built(committed)) ^ _month_digests(fact)} if committed else set()
+    pending = sorted(months - set(committed) | changed)
     for first in range(0, len(pending), MONTHS_PER_WRITE):
-        to_commit = pending[first : first + MONTHS_PER_WRITE]
-        orders = raw.orders.where(month_key(F.col("order_purchase_timestamp")).isin(to_commit))
-        batch = model.fact_order_items(raw.items, orders).withColumn("month_key", month_key(F.col("order_date")))
-        staged = join(root, "staging", new_run_id())
+        to_commit, run = pending[first : first + MONTHS_PER_WRITE], new_run_id()
+        batch = built(to_commit).withColumn("month_key", _month_key("order_date"))
+        staged = join(root, "staging", run)
         batch.hint("rebalance", "month_key").write.mode("errorifexists").partitionBy("month_key").parquet(staged)
         for month in to_commit:
             folder = join(staged, f"month_key={month}")
-            create_marker(spark, join(markers, month), folder if exists(spark, folder) else "")
-    folders = [read_marker(spark, join(markers, m)) for m in list_markers(spark, markers)]
-    folders = [f for f in folders if f]
-    if not folders:
-        return spark.createDataFrame([], FACT_ORDER_ITEMS)
-    return spark.read.schema(FACT_ORDER_ITEMS).parquet(*folders)
+            create_marker(spark, join(markers, f"{month}@{run}"), folder if exists(spark, folder) else "")
+    return stored()[1]
 
 
 # Quality checks ----------------------------------------------------------------------
 
 
-def _quality_checks(raw: RawTables) -> list[tuple[str, str, DataFrame, bool]]:
-    """(table, check, failing rows, whether rows carry a ``copies`` multiplicity)."""
-    orders, items, customers, products = raw.orders, raw.items, raw.customers, raw.products
-
-    def keys(df, column):
-        return df.select(column).where(F.col(column).isNotNull()).distinct()
-
-    return [
-        ("market_orders", "null_key", orders.where(F.col("order_id").isNull()), False),
-        ("market_orders", "duplicate_rows", quality.duplicate_rows(orders), True),
-        ("market_orders", "no_items", keys(orders, "order_id").join(keys(items, "order_id"), "order_id", "left_anti"), False),
-        (
-            "market_orders",
-            "no_customer",
-            keys(orders, "customer_id").join(keys(customers, "customer_id"), "customer_id", "left_anti"),
-            False,
-        ),
-        ("order_items", "null_key", items.where(F.col("order_id").isNull()), False),
-        ("order_items", "duplicate_rows", quality.duplicate_rows(items), True),
-        (
-            "order_items",
-            "orphan_order",
-            items.where(F.col("order_id").isNotNull()).join(keys(orders, "order_id"), "order_id", "left_anti"),
-            False,
-        ),
-        (
-            "order_items",
-            "unknown_product",
-            items.where(F.col("product_id").isNotNull()).join(keys(products, "product_id"), "product_id", "left_anti"),
-            False,
-        ),
-        ("customers", "duplicate_rows", quality.duplicate_rows(customers), True),
-        ("customers", "conflicting_key", quality.conflicting_keys(customers, "customer_id"), False),
-        ("products", "duplicate_rows", quality.duplicate_rows(products), True),
-        ("products", "conflicting_key", quality.conflicting_keys(products, "product_id"), False),
-        ("products", "null_category", products.where(F.col("product_category_name").isNull()), False),
-    ]
-
-
 def raw_quality_checks(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Count rows failing each key and reference check and write them to quarantine tables.
 
-    Failing rows of each check go to ``quarantine/<table>/<check>/<run id>/``;
-    repeated rows are stored once with their ``copies``.  Raw inputs are only
-    read.  The counts are taken from the written quarantine rows.
+    The whole failing rows of each check go to ``quarantine/<table>/<check>/<run id>/``
+    with the check's name.  Raw inputs are only read.  The counts are taken from the
+    written quarantine rows.
     """
     lake = lake_dir or default_lake(spark)
-    raw = load_raw_tables(spark, source_dir)
     run = new_run_id()
-    written = []
-    for table, check, failing, with_copies in _quality_checks(raw):
-        root = join(lake, QUARANTINE, table, check)
-        written.append((table, check, write_run(failing.withColumn("check_name", F.lit(check)), root, run), with_copies))
-    for table, check, _, _ in written:
+    checks = [
+        (table, check, count, write_run(rows.withColumn("check_name", F.lit(check)), join(lake, QUARANTINE, table, check), run))
+        for table, check, rows, count in quality.failing_rows(load_raw_tables(spark, source_dir))
+    ]
+    for table, check, _, _ in checks:
         commit_run(spark, join(lake, QUARANTINE, table, check), run)
-    counts = []
-    for table, check, path, with_copies in written:
-        rows = spark.read.parquet(path)
-        failing_rows = F.sum(F.col("copies") - 1) if with_copies else F.count("*")
-        counts.append(
-            rows.agg(F.coalesce(failing_rows, F.lit(0)).cast("bigint").alias("failing_rows")).select(
-                F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failing_rows"
-            )
-        )
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result
+    counts = [
+        spark.read.parquet(path)
+        .agg(F.coalesce(count, F.lit(0)).cast("bigint").alias("failing_rows"))
+        .select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), "failing_rows")
+        for table, check, count, path in checks
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -80,6 +80,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(target))
 
 
+def file_version(spark: SparkSession, *paths: str) -> str:
+    """Short key of the sizes and modification times of files or folders, which changes when they are replaced."""
+    found = []
+    for path in paths:
+        fs, target = _filesystem(spark, path)
+        found.append((fs.getContentSummary(target).getLength(), fs.getFileStatus(target).getModificationTime()))
+    return hashlib.sha1(repr(found).encode()).hexdigest()[:8]
+
+
 def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically: write a hidden temporary file, then rename it into place."""
     fs, target = _filesystem(spark, path)

@@ -12,9 +12,15 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from martlens.sources.schemas import RAW_SCHEMAS
+from martlens.sources.schemas import ARRIVAL_SCHEMAS, RAW_SCHEMAS
+
+# Text survives a round trip: outer spaces stay, and quotes are doubled as CSV parsers expect.
+CSV_TEXT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_TIME = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 @dataclass(frozen=True)
@@ -38,46 +44,61 @@ class RawTables:
         }
 
 
+def raw_tables(frames: dict[str, DataFrame]) -> RawTables:
+    """Raw tables from frames keyed by their input names."""
+    return RawTables(
+        frames["market_orders"], frames["order_items"], frames["customers"], frames["products"], frames["sellers"]
+    )
+
+
 def table_path(source_dir: str, name: str, extension: str = "parquet") -> str:
     """Location of one input table inside a source folder."""
     return os.path.join(source_dir, f"{name}.{extension}")
 
 
 def read_parquet_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one raw table from ``<source_dir>/<name>.parquet`` with its declared schema.
+    """Read one table from ``<source_dir>/<name>.parquet`` with its declared schema.
 
     A declared column that the files lack stops the read; it would otherwise be null throughout.
     """
-    path = table_path(source_dir, name)
-    missing = set(RAW_SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    path, schema = table_path(source_dir, name), {**RAW_SCHEMAS, **ARRIVAL_SCHEMAS}[name]
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
     if missing:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one raw table from CSV files with a header, failing on malformed values.
+    """Read one raw table from CSV files with a header, failing on values that do not fit.
 
-    A header that names other columns, or names them in another order, fails the read too.
-    Empty fields become null; timestamps are read without a time zone.
+    Columns are matched by their names, in any order, and further ones are ignored.  A missing
+    column stops the read, and so does an amount with more than two decimals.  Empty fields
+    become null; timestamps are read without a time zone.  Quoted text may hold line breaks,
+    so a file is read by one task: large tables should come as many files.
     """
-    return (
-        spark.read.schema(RAW_SCHEMAS[name])
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    reader = spark.read.options(header=True, multiLine=True, **CSV_TEXT)
+    header, schema = reader.csv(path).columns, RAW_SCHEMAS[name]
+    missing = set(schema.names) - set(header)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    as_text = [column not in schema.names or isinstance(schema[column].dataType, DecimalType) for column in header]
+    landed = StructType([StructField(c, StringType()) if text else schema[c] for c, text in zip(header, as_text)])
+    rows = reader.schema(landed).options(enforceSchema=False, mode="FAILFAST", timestampNTZFormat=CSV_TIME).csv(path)
+    return rows.select(*[_typed(field).alias(field.name) for field in schema])
+
+
+def _typed(field: StructField) -> Column:
+    """A column as read from CSV in its declared type."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, StringType):
+        return F.nullif(value, F.lit(""))
+    if not isinstance(field.dataType, DecimalType):
+        return value
+    misfit = F.raise_error(F.concat(F.lit(f"{field.name} is no amount with up to two decimals: "), value))
+    fits = value.isNull() | value.rlike(r"^[+-]?[0-9]+(\.[0-9]{1,2})?$")
+    return F.when(fits, value.cast(field.dataType)).otherwise(misfit.cast(field.dataType))
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
     """Load all five raw tables from Parquet files in ``source_dir``."""
-    return RawTables(
-        orders=read_parquet_table(spark, source_dir, "market_orders"),
-        items=read_parquet_table(spark, source_dir, "order_items"),
-        customers=read_parquet_table(spark, source_dir, "customers"),
-        products=read_parquet_table(spark, source_dir, "products"),
-        sellers=read_parquet_table(spark, source_dir, "sellers"),
-    )
+    return raw_tables({name: read_parquet_table(spark, source_dir, name) for name in RAW_SCHEMAS})

@@ -96,6 +96,13 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "sellers": SELLERS,
 }
 
+# Rows that land after the first load, with the time of their delivery.
+_LANDED_AT = _field("landed_at", TimestampNTZType())
+ARRIVAL_SCHEMAS: dict[str, StructType] = {
+    "order_arrivals": StructType([_LANDED_AT, *MARKET_ORDERS.fields]),
+    "item_arrivals": StructType([_LANDED_AT, *ORDER_ITEMS.fields]),
+}
+
 FACT_ORDER_ITEMS = StructType(
     [
         _text("order_id", 50),
