@@ -22,7 +22,7 @@ the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, DateType
 
@@ -137,9 +137,7 @@ def _update_log(spark: SparkSession, aggregated: DataFrame, root: str, schema: S
         .foreachBatch(table.write)
         .option("checkpointLocation", join(root, "checkpoint"))
     )
-    log = table.log(schema)
-    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank", "batch_id")
+    return table.newest(schema, keys)
 
 
 # Jobs --------------------------------------------------------------------------------

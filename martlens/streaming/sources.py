@@ -12,7 +12,15 @@ from martlens.sources.readers import table_path
 from martlens.sources.schemas import RAW_SCHEMAS
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+# Session setting for the most files of a table that one micro-batch reads, and its default.
+FILES_PER_TRIGGER = "spark.martlens.streaming.filesPerTrigger"
+DEFAULT_FILES_PER_TRIGGER = "1000"
+
+# Update-mode batches that may pile up before they are merged into a snapshot.
+BATCHES_PER_SNAPSHOT = 20
+
+
+def stream_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a raw table as an unbounded stream of its files, in file order.
 
     A table stored as a folder of files is streamed file by file; a table
@@ -20,7 +28,8 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, files_per_trig
     """
     path = table_path(source_dir, name)
     fs, hadoop_path = _filesystem(spark, path)
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    files = spark.conf.get(FILES_PER_TRIGGER, DEFAULT_FILES_PER_TRIGGER)
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files)
     if fs.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
@@ -66,19 +75,33 @@ class BatchTable:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)
         create_marker(self.spark, join(self.markers, name), folder)
 
-    def committed(self) -> list[tuple[int, str]]:
-        return [(int(n), read_marker(self.spark, join(self.markers, n))) for n in list_markers(self.spark, self.markers)]
-
     def latest(self, schema) -> DataFrame:
         """The newest batch (for complete-mode results)."""
-        batches = self.committed()
+        batches = list_markers(self.spark, self.markers)
         if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(batches[-1][1]).select(*schema.fieldNames())
-
-    def log(self, schema) -> DataFrame:
-        """All batches, with their ``batch_id`` (for update-mode results)."""
-        batches = self.committed()
-        if not batches:
-            return self.spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-        return self.spark.read.parquet(*[p for _, p in batches]).select(*schema.fieldNames(), "batch_id")
+        return self.spark.read.parquet(read_marker(self.spark, join(self.markers, batches[-1]))).select(*schema.names)
+
+    def newest(self, schema, keys: list[str]) -> DataFrame:
+        """The newest row of each key over all batches (for update-mode results).
+
+        Once ``BATCHES_PER_SNAPSHOT`` batches have come since the last snapshot, the rows are
+        written as a new one, named after its last batch; later calls start from it.
+        """
+        snapshots = join(self.root, "_snapshots")
+        taken = list_markers(self.spark, snapshots)[-1:]
+        since = [name for name in list_markers(self.spark, self.markers) if [name] > taken]
+        folders = [read_marker(self.spark, join(snapshots, name)) for name in taken]
+        folders += [read_marker(self.spark, join(self.markers, name)) for name in since]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        row = F.struct("batch_id", *[name for name in schema.names if name not in keys])
+        rows = (
+            self.spark.read.parquet(*folders).groupBy(*keys).agg(F.max_by(row, "batch_id").alias("row")).select(*keys, "row.*")
+        )
+        if len(since) >= BATCHES_PER_SNAPSHOT:
+            folder = join(self.root, f"snapshot-{since[-1]}-{uuid.uuid4().hex[:8]}")
+            rows.write.mode("errorifexists").parquet(folder)
+            create_marker(self.spark, join(snapshots, since[-1]), folder)
+            rows = self.spark.read.parquet(folder)
+        return rows.select(*schema.names)

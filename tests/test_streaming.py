@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from martlens.sources.lake import join, list_markers
 from martlens.streaming import jobs as streams
+from martlens.streaming import sources
 from tests.compare import assert_same_bag, duckdb_over
 from tests.conftest import table_dir
 
@@ -52,3 +54,14 @@ def test_watermarked_orders_never_exceed_exact_counts(spark, odd, state):
     assert result
     for month, orders in result:
         assert orders <= exact[month]
+
+
+def test_update_batches_are_merged_into_a_snapshot(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sources, "BATCHES_PER_SNAPSHOT", 3)
+    table = sources.BatchTable(spark, scratch_dir)
+    schema = spark.createDataFrame([], "person string, orders long").schema
+    for batch in range(5):
+        table.write(spark.createDataFrame([("A", batch), (f"B{batch}", 1)], schema), batch)
+        found = {tuple(row) for row in table.newest(schema, ["person"]).collect()}
+        assert found == {("A", batch), *((f"B{n}", 1) for n in range(batch + 1))}
+    assert list_markers(spark, join(scratch_dir, "_snapshots")) == [f"{2:020d}"]
