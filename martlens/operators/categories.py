@@ -11,11 +11,11 @@ sees at most a handful of rows per product id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions.cumulative import descending_cumulative
-from martlens.functions.expressions import REPEAT, REPEAT_BUCKETS, month_start, ratio, repeat_bucket_label
+from martlens.functions.expressions import REPEAT, REPEAT_BUCKETS, month_start, ratio, repeat_bucket_label, whole_ratio
 from martlens.functions.skew import HOT_KEY_ROWS, join_per_key
 from martlens.functions.sql_text import FACT_SQL, PERSON_LABELS_SQL, PRODUCT_VERSIONS_SQL, exact_ratio_sql
 from martlens.operators.growth import REVENUE
@@ -124,6 +124,23 @@ FROM n ORDER BY 4 DESC, 2 DESC
 """
 
 
+CATEGORY_CROSS_SELL_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT f.order_id, p.product_category_name AS category
+  FROM ({FACT_SQL}) f JOIN products p ON f.product_id = p.product_id WHERE p.product_category_name IS NOT NULL
+), n AS (SELECT category, COUNT(*) AS orders FROM b GROUP BY category),
+s AS (
+  SELECT x.category, y.category AS other_category, COUNT(*) AS shared_orders
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.category <> y.category GROUP BY 1, 2
+), a AS (SELECT COUNT(DISTINCT order_id) AS orders FROM b)
+SELECT s.category, s.other_category, n.orders AS category_orders, s.shared_orders,
+       CAST({exact_ratio_sql("s.shared_orders", "n.orders", 2, 100)} AS DECIMAL(38,2)) AS shared_perc,
+       CAST({exact_ratio_sql("s.shared_orders * a.orders", "n.orders * m.orders", 4)} AS DECIMAL(38,4)) AS lift
+FROM s JOIN n ON s.category = n.category JOIN n m ON s.other_category = m.category CROSS JOIN a
+ORDER BY s.shared_orders DESC
+"""
+
+
 def category_items_by_customer_type(
     fact: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
@@ -320,3 +337,52 @@ def repeat_rate_by_first_category(
             F.col("repeat_rate_perc").desc(), F.col("first_buyers").desc(), F.col("category").asc_nulls_first()
         )
     )
+
+
+def category_cross_sell(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """For each category, the others bought in the same orders, and how much more often than by chance.
+
+    Orders with the same set of categories are counted first, so pairs are formed once per set
+    and not once per order.  Each set also holds null, which stands for any category: its
+    pairs carry the number of orders with one category and of all orders.
+    """
+    named = products.where(F.col("product_category_name").isNotNull())
+    sets = (
+        fact.select("order_id", "product_id")
+        .join(named.select("product_id", F.col("product_category_name").alias("category")), "product_id")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_set("category")).alias("categories"))
+        .groupBy("categories")
+        .agg(F.count("*").alias("orders"))
+        .withColumn("categories", F.array_append("categories", F.lit(None)))
+    )
+    pairs = (
+        sets.withColumn("category", F.explode("categories"))
+        .withColumn("other_category", F.explode("categories"))
+        .groupBy("category", "other_category")
+        .agg(F.sum("orders").alias("shared_orders"))
+    )
+
+    def orders_with(null_column: str, *keys: str) -> Column:
+        return F.max(F.when(F.col(null_column).isNull(), F.col("shared_orders"))).over(Window.partitionBy(*keys))
+
+    totals = pairs.select(
+        "*",
+        orders_with("other_category", "category").alias("category_orders"),
+        orders_with("category", "other_category").alias("other_orders"),
+        F.max("shared_orders").over(Window.partitionBy()).alias("all_orders"),
+    )
+    count = {name: F.col(name).cast("decimal(19,0)") for name in totals.columns[2:]}
+    together, apart = count["shared_orders"] * count["all_orders"], count["category_orders"] * count["other_orders"]
+    return (
+        totals.where("category != other_category")
+        .select(
+            "category",
+            "other_category",
+            "category_orders",
+            "shared_orders",
+            ratio(F.col("shared_orders"), F.col("category_orders"), 2, scale=100).alias("shared_perc"),
+            whole_ratio(together, apart, 4).alias("lift"),
+        )
+        .orderBy(F.col("shared_orders").desc(), "category", "other_category")
+    )

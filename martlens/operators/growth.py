@@ -7,11 +7,11 @@ item lines lower the average order value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from martlens.functions.expressions import month_start_midnight, ratio
+from martlens.functions.expressions import month_start, month_start_midnight, ratio, whole_ratio
 from martlens.functions.sql_text import FACT_SQL, exact_ratio_sql
 
 REVENUE = DecimalType(28, 2)
@@ -58,6 +58,21 @@ FROM ({FACT_SQL}) GROUP BY order_id
 """
 
 
+REVENUE_GROWTH_DRIVERS_SQL = f"""
+WITH m AS (
+  SELECT CAST(month AS DATE) AS month, revenue, orders, CAST(revenue * 100 AS HUGEINT) AS r, CAST(orders AS HUGEINT) AS n
+  FROM ({MONTHLY_REVENUE_ORDERS_SQL})
+), p AS (
+  SELECT *, LAG(revenue) OVER (ORDER BY month) AS pv, LAG(r) OVER (ORDER BY month) AS pr, LAG(n) OVER (ORDER BY month) AS pn
+  FROM m
+), e AS (SELECT *, (n - pn) * pr AS volume, r * pn - n * pr AS value FROM p)
+SELECT month, revenue, CAST(revenue - pv AS DECIMAL(38,2)) AS revenue_change,
+       CAST(CAST(sign(volume) * ((2 * abs(volume) + pn) // (2 * pn)) AS DECIMAL(36,0)) * 0.01 AS DECIMAL(38,2)) AS volume_effect,
+       CAST(CAST(sign(value) * ((2 * abs(value) + pn) // (2 * pn)) AS DECIMAL(36,0)) * 0.01 AS DECIMAL(38,2)) AS value_effect
+FROM e ORDER BY month
+"""
+
+
 def _revenue_and_orders(fact: DataFrame, orders: DataFrame) -> DataFrame:
     """One row with fact revenue and distinct orders, computed in a single aggregation.
 
@@ -136,3 +151,31 @@ def order_totals(fact: DataFrame) -> DataFrame:
         F.sum("item_revenue").cast(REVENUE).alias("order_value"),
         F.sum("freight_value").cast(REVENUE).alias("freight_total"),
     )
+
+
+def revenue_growth_drivers(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each month's revenue change, split into the parts from more orders and from higher spend per order.
+
+    New orders count at the previous month's spend per order; the rest of the change comes from
+    spend.  The window runs over one row per month.
+    """
+    by_month = Window.orderBy("month")
+    cents = F.col("revenue").cast("decimal(30,2)") * 100
+    monthly = monthly_revenue_orders(fact, orders).select(
+        month_start(F.col("month")).alias("month"),
+        "revenue",
+        F.lag("revenue").over(by_month).alias("before"),
+        cents.cast("decimal(24,0)").alias("now_cents"),
+        F.lag(cents.cast("decimal(24,0)")).over(by_month).alias("before_cents"),
+        F.col("orders").cast("decimal(14,0)").alias("now_orders"),
+        F.lag(F.col("orders").cast("decimal(14,0)")).over(by_month).alias("before_orders"),
+    )
+    volume = (F.col("now_orders") - F.col("before_orders")) * F.col("before_cents")
+    value = F.col("now_cents") * F.col("before_orders") - F.col("now_orders") * F.col("before_cents")
+    return monthly.select(
+        "month",
+        "revenue",
+        (F.col("revenue") - F.col("before")).cast("decimal(38,2)").alias("revenue_change"),
+        (whole_ratio(volume, F.col("before_orders"), 0) / 100).cast("decimal(38,2)").alias("volume_effect"),
+        (whole_ratio(value, F.col("before_orders"), 0) / 100).cast("decimal(38,2)").alias("value_effect"),
+    ).orderBy("month")

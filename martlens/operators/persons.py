@@ -75,6 +75,25 @@ SELECT a.person AS customer_unique_id, a.d AS first_order_date, b.d AS second_or
 FROM r a JOIN r b ON a.person = b.person AND a.rn = 1 AND b.rn = 2
 """
 
+RETURN_CURVE_SQL = """
+WITH p AS (
+  SELECT DISTINCT c.customer_unique_id AS person, CAST(o.order_purchase_timestamp AS DATE) AS d
+  FROM market_orders o JOIN customers c ON o.customer_id = c.customer_id
+  WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL
+), r AS (SELECT person, d, ROW_NUMBER() OVER (PARTITION BY person ORDER BY d) AS rn FROM p),
+g AS (
+  SELECT date_diff('day', a.d, COALESCE(b.d, (SELECT MAX(d) FROM p))) AS days, b.d IS NOT NULL AS returned
+  FROM (SELECT * FROM r WHERE rn = 1) a LEFT JOIN (SELECT * FROM r WHERE rn = 2) b ON a.person = b.person
+), k AS (
+  SELECT days, COUNT(*) FILTER (WHERE returned) AS persons_returned,
+         CAST(SUM(COUNT(*)) OVER (ORDER BY days DESC) AS BIGINT) AS persons_watched
+  FROM g GROUP BY days
+)
+SELECT CAST(days AS INTEGER) AS days, persons_watched, persons_returned,
+       1 - product(1 - persons_returned / persons_watched) OVER (ORDER BY days) AS returned_share
+FROM k WHERE persons_returned > 0 ORDER BY days
+"""
+
 SECOND_ORDER_TIMING_SQL = f"""
 SELECT CASE WHEN days_to_second_order <= 7 THEN '0–7 days' WHEN days_to_second_order <= 30 THEN '8–30 days'
             WHEN days_to_second_order <= 60 THEN '31–60 days' ELSE '60+ days' END AS repeat_bucket,
@@ -264,11 +283,24 @@ def revenue_by_customer_id(fact: DataFrame, *extra_keys: str) -> DataFrame:
     return fact.groupBy("customer_id", *extra_keys).agg(F.sum("item_revenue").alias("revenue"))
 
 
+def revenue_by_person(fact: DataFrame, customers: DataFrame, *extra_keys: str) -> DataFrame:
+    """Fact revenue per known person (and extra keys), over every pairing with a customer row."""
+    return (
+        revenue_by_customer_id(fact, *extra_keys)
+        .join(customers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull()), "customer_id", "inner")
+        .groupBy(PERSON, *extra_keys)
+        .agg(F.sum("revenue").alias("revenue"))
+    )
+
+
 def revenue_by_customer_type(fact: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue of one-time and of repeat persons, all of a repeat person's orders included."""
+    """Revenue of one-time and of repeat persons, all of a repeat person's orders included.
+
+    Revenue and labels meet at one row per person, so no person is hot and each input is read once.
+    """
     return (
-        revenue_by_customer_id(fact)
-        .join(labelled_customer_rows(orders, customers), "customer_id", "inner")
+        revenue_by_person(fact, customers)
+        .join(customer_type(orders, customers), PERSON, "inner")
         .groupBy("customer_type")
         .agg(F.sum("revenue").cast(REVENUE).alias("total_revenue"))
     )
@@ -278,8 +310,8 @@ def monthly_revenue_by_customer_type(fact: DataFrame, orders: DataFrame, custome
     """Revenue per purchase month (first day) and buyer label."""
     dated = fact.where(F.col("order_date").isNotNull()).withColumn("month", month_start(F.col("order_date")))
     return (
-        revenue_by_customer_id(dated, "month")
-        .join(labelled_customer_rows(orders, customers), "customer_id", "inner")
+        revenue_by_person(dated, customers, "month")
+        .join(customer_type(orders, customers), PERSON, "inner")
         .groupBy("month", "customer_type")
         .agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
         .orderBy("month", "customer_type")
@@ -379,18 +411,60 @@ def repeat_buckets(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return buckets_from_gaps(repeat_gaps(orders, customers))
 
 
-def days_to_second_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """First and second distinct purchase dates of persons who bought on two or more days."""
+def first_purchase_dates(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per person: first, second (null if there is none) and last distinct purchase date."""
     later = F.when(F.col("purchase_date") > F.col("first_date"), F.col("purchase_date"))
     return (
         purchase_days(orders, customers)
         .groupBy(PERSON)
-        .agg(F.min("first_date").alias("first_order_date"), F.min(later).alias("second_order_date"))
+        .agg(
+            F.min("first_date").alias("first_order_date"),
+            F.min(later).alias("second_order_date"),
+            F.max("purchase_date").alias("last_order_date"),
+        )
+    )
+
+
+def days_to_second_order(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """First and second distinct purchase dates of persons who bought on two or more days."""
+    return (
+        first_purchase_dates(orders, customers)
+        .drop("last_order_date")
         .where(F.col("second_order_date").isNotNull())
         .withColumn("days_to_second_order", F.datediff("second_order_date", "first_order_date"))
     )
 
 
+def return_curve(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of persons who have bought again by each day after their first purchase.
+
+    Persons with a single purchase date count as watched until the last date of the data
+    (the Kaplan-Meier estimate), so recent buyers do not lower the curve.  Persons are
+    counted by gap or date before any window, so windows run over at most two rows per
+    calendar day.
+    """
+    gap = F.datediff("second_order_date", "first_order_date")
+    counted = (
+        first_purchase_dates(orders, customers)
+        .groupBy(gap.alias("gap"), F.when(gap.isNull(), F.col("first_order_date")).alias("single_date"))
+        .agg(F.count("*").alias("persons"), F.max("last_order_date").alias("last_date"))
+    )
+    watched_days = F.datediff(F.max("last_date").over(Window.partitionBy()), "single_date")
+    by_day = (
+        counted.select(F.coalesce("gap", watched_days).alias("days"), "gap", "persons")
+        .groupBy("days")
+        .agg(F.sum("persons").alias("persons"), F.sum(F.when(F.col("gap").isNotNull(), F.col("persons"))).alias("persons_returned"))
+    )
+    watched = F.sum("persons").over(Window.orderBy(F.col("days").desc())).alias("persons_watched")
+    stayed_away = F.product(1 - F.col("persons_returned") / F.col("persons_watched")).over(Window.orderBy("days"))
+    return (
+        by_day.select("days", watched, "persons_returned")
+        .where(F.col("persons_returned").isNotNull())
+        .withColumn("returned_share", 1 - stayed_away)
+        .orderBy("days")
+    )
+
+
 def second_order_timing(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Persons per timing bucket of their second purchase date, largest first.
 
@@ -441,12 +515,7 @@ def cohort_revenue_retention(fact: DataFrame, orders: DataFrame, customers: Data
         F.min(month_start(F.col("purchase_date"))).alias("cohort_month")
     )
     dated = fact.where(F.col("order_date").isNotNull()).withColumn("month", month_start(F.col("order_date")))
-    per_person = (
-        revenue_by_customer_id(dated, "month")
-        .join(customers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull()), "customer_id", "inner")
-        .groupBy(PERSON, "month")
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    per_person = revenue_by_person(dated, customers, "month")
     months_since = (month_index(F.col("month")) - month_index(F.col("cohort_month"))).alias("months_since")
     return (
         per_person.join(cohorts, PERSON, "inner")
@@ -487,12 +556,7 @@ def person_order_summary(fact: DataFrame, orders: DataFrame, customers: DataFram
         F.min(day).alias("first_order_date"),
         F.max(day).alias("last_order_date"),
     )
-    revenue = (
-        revenue_by_customer_id(fact)
-        .join(customers.select("customer_id", PERSON).where(F.col(PERSON).isNotNull()), "customer_id", "inner")
-        .groupBy(PERSON)
-        .agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
-    )
+    revenue = revenue_by_person(fact, customers).withColumn("revenue", F.col("revenue").cast(REVENUE))
     return stats.join(revenue, PERSON, "left").select(
         PERSON,
         "order_count",

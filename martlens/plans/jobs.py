@@ -366,6 +366,24 @@ def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return extracts.executive_kpis(_fact(raw), raw.orders, raw.customers)
 
 
+def revenue_growth_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue change by more orders and by higher spend per order."""
+    raw = _tables(spark, source_dir)
+    return growth.revenue_growth_drivers(_fact(raw), raw.orders)
+
+
+def return_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of persons who bought again by each day after their first purchase."""
+    raw = _tables(spark, source_dir)
+    return persons.return_curve(raw.orders, raw.customers)
+
+
+def category_cross_sell(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories bought together in one order."""
+    raw = _tables(spark, source_dir)
+    return categories.category_cross_sell(_fact(raw), raw.products)
+
+
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly growth extract."""
     raw = _tables(spark, source_dir)

@@ -10,13 +10,13 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLE_NAMES = ("market_orders", "order_items", "customers", "products", "sellers")
+TABLE_NAMES = ("market_orders", "order_items", "customers", "products", "sellers", "order_arrivals", "item_arrivals")
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per raw table of ``source_dir``."""
+    """A DuckDB connection with one view per table of ``source_dir``."""
     con = duckdb.connect()
-    for name in RAW_TABLE_NAMES:
+    for name in TABLE_NAMES:
         path = os.path.join(source_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -5,17 +5,20 @@ from __future__ import annotations
 import csv
 import glob
 import os
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martlens.plans import pipeline
-from martlens.sources.lake import exists, join, latest_run, source_key
+from martlens.plans import pipeline, refresh, scoring
+from martlens.sources.lake import exists, join, latest_run, list_markers, source_key
 from martlens.sources.readers import read_csv_table, read_parquet_table
 from tests.compare import assert_same_bag, duckdb_over
 from tests.conftest import table_dir
+from tests.edge_tables import edge_tables
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +87,71 @@ def test_incremental_fact_resumes_without_loss_or_doubling(spark, odd, scratch_d
     assert rerun.count() == final.count()
 
 
+def test_late_row_reopens_its_month_only(spark, scratch_dir):
+    source, lake = join(scratch_dir, "source"), join(scratch_dir, "lake")
+    raw = edge_tables(spark)
+    for name, table in raw.by_name().items():
+        table.write.parquet(join(source, f"{name}.parquet"))
+    first = pipeline.incremental_fact_by_month(spark, source, lake_dir=lake)
+    assert first.count() == 14
+    # A made-up line for an order of April, which had none.
+    late = spark.createDataFrame([("o13", 1, "p1", "s1", None, Decimal(5), Decimal(1))], raw.items.schema)
+    late.write.mode("append").parquet(join(source, "order_items.parquet"))
+    markers = join(lake, "analytics", "fact_order_items_by_month", source_key(source), "_months")
+    before = set(list_markers(spark, markers))
+    fact = pipeline.incremental_fact_by_month(spark, source, lake_dir=lake)
+    assert fact.count() == 15 and fact.where("order_id = 'o13'").count() == 1
+    assert [name.split("@")[0] for name in set(list_markers(spark, markers)) - before] == ["2021-04"]
+
+
+def test_stored_model_gives_the_same_indicators_twice(spark, odd, scratch_dir):
+    path, con = odd
+    for _ in range(2):
+        report = pipeline.kpis_from_stored_model(spark, path, lake_dir=scratch_dir)
+    assert_same_bag(report, con, pipeline.KPIS_FROM_STORED_MODEL_SQL)
+
+
+def test_deliveries_resume_after_a_stop(spark, odd, scratch_dir, monkeypatch):
+    path, con = odd
+    done, commit = [], refresh.create_marker
+
+    def stop_after_three(session, marker, text=""):
+        if len(done) == 3:
+            raise OSError("the write was stopped")
+        done.append(marker)
+        commit(session, marker, text)
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "create_marker", stop_after_three)
+        with pytest.raises(OSError):
+            refresh.refresh_fact_with_arrivals(spark, path, lake_dir=scratch_dir)
+    for _ in range(2):
+        report = refresh.refresh_fact_with_arrivals(spark, path, lake_dir=scratch_dir)
+        assert_same_bag(report, con, refresh.REFRESH_FACT_WITH_ARRIVALS_SQL)
+
+
+def test_scores_beat_the_plain_share(spark, scratch_dir):
+    # Made-up buyers: those who begin with "alpha" return after ten days, the others never.
+    orders, items, customers = [], [], []
+    for n in range(600):
+        product = ("p1", "p2")[n % 2]
+        for visit in range(2 if product == "p1" and n < 500 else 1):
+            order = f"o{n}-{visit}"
+            day = datetime(2021, 1 if n < 500 else 12, 1) + timedelta(days=n % 20 + 10 * visit)
+            orders.append((order, order, "delivered", day, None, None, None, None))
+            customers.append((order, f"P{n}", None, None, "SP"))
+            items.append((order, 1, product, "s1", None, Decimal(10), Decimal(1)))
+    for name, table in edge_tables(spark, orders, items, customers).by_name().items():
+        table.write.parquet(join(scratch_dir, f"{name}.parquet"))
+    found = scoring.repeat_purchase_scores(spark, scratch_dir, lake_dir=scratch_dir).collect()
+    assert len(found) == 100
+    chances = {row["customer_unique_id"]: row["repeat_probability"] for row in found}
+    assert min(chances[f"P{n}"] for n in range(500, 600, 2)) > 0.8
+    assert max(chances[f"P{n}"] for n in range(501, 600, 2)) < 0.2
+    error = scoring.evaluation(spark, scratch_dir)
+    assert error["held_out"] > 50 and error["log_loss"] < error["log_loss_of_share"] / 2
+
+
 def test_quality_checks_count_and_quarantine(spark, odd, scratch_dir):
     path, con = odd
     counts = pipeline.raw_quality_checks(spark, path, lake_dir=scratch_dir)
@@ -132,3 +200,32 @@ def test_missing_column_stops_the_load(spark, odd, scratch_dir):
     items.write.parquet(join(scratch_dir, "order_items.parquet"))
     with pytest.raises(ValueError, match="price"):
         read_parquet_table(spark, scratch_dir, "order_items")
+
+
+def _write_csv(folder: str, name: str, header: list[str], rows: list[tuple]) -> None:
+    with open(os.path.join(folder, f"{name}.csv"), "w", encoding="utf-8", newline="") as handle:
+        csv.writer(handle).writerows([header, *rows])
+
+
+ITEM_HEADER = ["price", "freight_value", "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date"]
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch_dir):
+    made_up = [("10.5", "1", "o1", "1", "p1", "s1", "2021-01-02 00:00:00"), ("", "2.25", "o2", "1", ' "a",\nb ', "", "")]
+    _write_csv(scratch_dir, "order_items", ITEM_HEADER, made_up)
+    found = read_csv_table(spark, join(scratch_dir, "order_items.csv"), "order_items").orderBy("order_id").collect()
+    assert tuple(found[0]) == ("o1", 1, "p1", "s1", datetime(2021, 1, 2), Decimal("10.50"), Decimal("1.00"))
+    assert tuple(found[1]) == ("o2", 1, ' "a",\nb ', None, None, None, Decimal("2.25"))
+
+
+@pytest.mark.parametrize("price", ["12.345", "cheap"])
+def test_csv_price_that_does_not_fit_stops_the_load(spark, scratch_dir, price):
+    _write_csv(scratch_dir, "order_items", ITEM_HEADER, [(price, "1", "o1", "1", "p1", "s1", "")])
+    with pytest.raises((PySparkException, Py4JJavaError), match="price"):
+        read_csv_table(spark, join(scratch_dir, "order_items.csv"), "order_items").collect()
+
+
+def test_csv_without_a_column_stops_the_load(spark, scratch_dir):
+    _write_csv(scratch_dir, "order_items", ITEM_HEADER[1:], [])
+    with pytest.raises(ValueError, match="price"):
+        read_csv_table(spark, join(scratch_dir, "order_items.csv"), "order_items")

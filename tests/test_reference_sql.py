@@ -66,6 +66,9 @@ CASES = {
     "repeat_timing": extracts.REPEAT_TIMING_SQL,
     "category_repeat_extract": extracts.CATEGORY_REPEAT_EXTRACT_SQL,
     "category_pareto": extracts.CATEGORY_PARETO_SQL,
+    "revenue_growth_drivers": growth.REVENUE_GROWTH_DRIVERS_SQL,
+    "return_curve": persons.RETURN_CURVE_SQL,
+    "category_cross_sell": categories.CATEGORY_CROSS_SELL_SQL,
 }
 
 TABLE_SETS = ("sf0.01", "odd")
