@@ -6,6 +6,7 @@
    templates.  Both sides become sparse TF-IDF vectors of words; the template with the highest cosine,
    if high enough, names the licence.  Templates are few, so only they are broadcast, and a text's
    lines never leave their row before they are reduced to distinct statements.
+   A file that only reserves all rights is proprietary.
 2. A file without a licence of its own has that of the nearest directory above it that holds
    a licence file.  Directories find theirs by joining their own ancestors; files then join
    their directory.
@@ -58,6 +59,12 @@ LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)[^/]*$"
 WORD = r"[a-z0-9]+(?:[.][0-9]+)*"
 # Every text in TEXTS has one of these words.
 MAY_HOLD_TEXT = r"(?i)licen[cs]e|permission|redistribut|unencumbered|jurisdictions|covered software"
+# The licence of texts that reserve all rights and grant none.
+PROPRIETARY = "proprietary"
+RESERVES_RIGHTS = (
+    r"(?iu)\ball\W+rights\W+(are\W+)?reserved\b|\balle\W+rechte\W+vorbehalten\b|\btous\W+droits\W+réservés"
+    r"|\btodos\W+los\W+derechos\W+reservados\b|\bproprietary\W+and\W+confidential\b"
+)
 _SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9+])?\)*"
 SPDX_TAG = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH|and|or|with)[ \t]+{_SPDX_ID})*)"
 
@@ -137,7 +144,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
     ``files`` has ``path`` (parts separated by ``/``) and ``text``.  ``found_in`` is the file's
     own path, or the directory whose licence file it inherits from; both it and ``license``
     are null where there is none.  An SPDX tag counts as it is written, "MIT OR Apache-2.0" too.  Of
-    several statements without a tag or standard text, the best matching one counts.  Null and empty texts have none of their own, and a file without a path inherits
+    several statements without a tag or standard text, the best matching one counts.  One that reserves all
+    rights counts, as ``proprietary``, where no other does.  Null and empty texts have none of their own, and a file without a path inherits
     none.  Repeated rows each get a row; other columns play no part.
     """
     templates = default_templates(files.sparkSession) if templates is None else templates
@@ -150,7 +158,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
         .withColumn("words", F.when(text.rlike(MAY_HOLD_TEXT), F.array_join(_words(text), " ")))
         .withColumn("tag", F.regexp_extract(text, SPDX_TAG, 1))
         .withColumn("tag", F.when(F.col("tag").contains("("), F.col("tag")).otherwise(F.replace("tag", F.lit(")"))))
-        .select("path", "statements", text_passages(F.col("words")).alias("passages"), "tag", F.position(F.lit("spdx license identifier"), "words").alias("tagged"))
+        .select("path", "statements", text_passages(F.col("words")).alias("passages"), "tag", F.position(F.lit("spdx license identifier"), "words").alias("tagged"), text.rlike(RESERVES_RIGHTS).alias("reserved"))
         .withColumn("file", F.monotonically_increasing_id()),
         "license-lines",
     )
@@ -163,6 +171,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
         own.where("tag != ''").select("file", F.col("tagged").alias("position"), F.col("tag").alias("license"), F.lit(1.0).alias("cosine"))
         .union(passages.join(texts, "statement").select("file", "position", "license", "cosine"))
         .union(spoken.join(known, "statement").select("file", F.lit(STATED), "license", "cosine"))
+        .union(own.where("reserved").select("file", F.lit(STATED + 1), F.lit(PROPRIETARY), F.lit(1.0)))
     )
     best = F.min(F.struct("position", (-F.round("cosine", 9)).alias("order"), "license", "cosine")).alias("best")
     found = matches.groupBy("file").agg(best).select("file", "best.license", "best.cosine")
@@ -171,7 +180,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None) -> DataF
     holders = (
         scanned.where(F.col("path").rlike(LICENSE_FILE) & F.col("license").isNotNull())
         .groupBy(F.col("directory").alias("found_in"))
-        .agg(F.min(F.struct((-F.round("cosine", 9)).alias("order"), "license", "cosine")).alias("best"))
+        .agg(F.min(F.struct((F.col("license") == PROPRIETARY).alias("reserved"), (-F.round("cosine", 9)).alias("order"), "license", "cosine")).alias("best"))
         .select("found_in", F.col("best.license").alias("inherited"), F.col("best.cosine").alias("inherited_cosine"))
     )
     lacking = scanned.where("license IS NULL AND path IS NOT NULL")

@@ -248,3 +248,13 @@ def test_standard_notices_and_texts_name_their_license(spark):
     files = [("LICENSE", "Licensed under CC BY 4.0.")] + [(f"src/{i}.c", text) for i, text in enumerate(wanted)]
     found = {r.path: r.license for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert [found[f"src/{i}.c"] for i in range(len(wanted))] == list(wanted.values())
+
+
+def test_reserved_rights_are_not_overruled_by_a_directory(spark):
+    files = [
+        ("LICENSE", MIT_TEXT), ("a.c", "/* Copyright A. Person. All rights\n * reserved. */"), ("b.c", "x"), ("c.c", BSD_TEXT),
+        ("own/LICENSE", "All rights reserved."), ("own/d.c", ""), ("both/LICENSE", MIT_TEXT), ("both/LICENSE.art", "All rights reserved."), ("both/e.c", ""),
+    ]
+    found = {r.path: (r.license, r.found_in) for r in scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found["a.c"] == ("proprietary", "a.c") and found["b.c"] == ("MIT", "") and found["c.c"] == ("BSD-3-Clause", "c.c")
+    assert found["own/d.c"] == ("proprietary", "own") and found["both/e.c"] == ("MIT", "both")
