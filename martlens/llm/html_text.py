@@ -44,8 +44,10 @@ IMPLIED_ENDS = {
     "tbody": (_GROUPS | _ROWS, _TABLE),
     "tfoot": (_GROUPS | _ROWS, _TABLE),
     "option": (frozenset(("option",)), frozenset(("select",))),
-    "body": (frozenset(("head",)), frozenset()),
 }
+# Any other tag, and any text, directly in an open head ends it.
+_HEAD = frozenset(("head",))
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # An open paragraph ends where a block begins, unless one of these lies between.
 _PARAGRAPH = frozenset(("p",))
 _KEEPS_PARAGRAPH = frozenset(("td", "th", "caption", "button", "object"))
@@ -141,6 +143,8 @@ class PageRenderer(HTMLParser):
         self._count: dict[str, int] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self._open[-1].tag == "head" and tag not in IN_HEAD):
+            self._end_open(_HEAD, frozenset())
         if tag in IMPLIED_ENDS:
             self._end_open(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
@@ -166,6 +170,8 @@ class PageRenderer(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self._end_open(_HEAD, frozenset())
         if not self._open[-1].hidden:
             self._open[-1].parts.append(data)
 

@@ -138,6 +138,12 @@ def test_page_text():
     assert page_text("") == "" and page_text("<div>" * 3000 + "deep</p></td>") == "deep"
 
 
+def test_page_text_after_a_head_without_end_tag():
+    assert page_text("<html><head><meta charset=utf-8><title>T</title><script>1</script>\n<p>Text<p>more") == "Text\n\nmore"
+    assert page_text("<head><title>T</title> plain <b>text</b>") == "plain text"
+    assert page_text("<head><noscript><p>no</noscript><style>a</style><body>Text") == "Text"
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (None, None, None), (2, "", "")], "page_id bigint, url string, html string")
     assert sorted(r.text for r in extract_pages(pages.withColumn("text", pages["url"])).collect()) == ["", "", "x", "x"]
