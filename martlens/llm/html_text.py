@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from martlens.sources.lake import join
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("audio canvas datalist head iframe math noscript object script select style svg template title video".split())
+HIDDEN = frozenset("annotation annotation-xml audio canvas datalist head iframe noscript object script style template title video".split())
+# What drawings only describe or define, and elements that show their children but no text of their own.
+HIDDEN_IN_SVG = frozenset("clippath defs desc marker mask metadata pattern symbol".split())
+SILENT = frozenset(("g", "optgroup", "select", "svg"))
+# HTML ignores the slash of a tag like <b/>; drawings and formulas do not, but for the HTML within them.
+FOREIGN = frozenset(("svg", "math"))
+HTML_WITHIN = frozenset("foreignobject desc title annotation-xml mi mn mo ms mtext".split())
+MATH_TOKENS = frozenset("mi mn mo ms mtext".split())
+# Signs between the parts of a formula that stand above, below or beside each other.
+MATH_SIGNS = {"mfrac": "/", "msup": "^", "msub": "_", "msubsup": "_^", "mover": "^", "munder": "_", "munderover": "_^"}
 # Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 PLAIN = frozenset(
@@ -44,6 +53,7 @@ IMPLIED_ENDS = {
     "tbody": (_GROUPS | _ROWS, _TABLE),
     "tfoot": (_GROUPS | _ROWS, _TABLE),
     "option": (frozenset(("option",)), frozenset(("select",))),
+    "optgroup": (frozenset(("option", "optgroup")), frozenset(("select",))),
 }
 # Any other tag, and any text, directly in an open head ends it.
 _HEAD = frozenset(("head",))
@@ -75,12 +85,21 @@ class Break:
     """A forced line break."""
 
 
+@dataclass
+class Option:
+    """An entry of a selection list, or the label of a group of them."""
+
+    text: str
+    given: dict[str, str | None]
+
+
 @dataclass
 class Element:
     tag: str
     hidden: bool = False
     items: int = 0
     parts: list = field(default_factory=list)  # str, Break, Block, Row or, within a row, lists of lines
+    given: dict[str, str | None] = field(default_factory=dict)  # attributes, kept for selection lists only
 
 
 def lay_out(parts: list, keep_space: bool = False) -> list[str]:
@@ -134,6 +153,16 @@ def align(rows: list[Row]) -> list[str]:
     return lines
 
 
+def shown_options(select: Element) -> list[str]:
+    """The chosen option of a selection list, or all where the list stands open."""
+    options = [part for part in select.parts if isinstance(part, Option)]
+    size = (select.given.get("size") or "").strip()
+    if "multiple" in select.given or (size.isdecimal() and int(size) > 1):
+        return [option.text for option in options if "hidden" not in option.given]
+    chosen = [option for option in options if "selected" in option.given][-1:]
+    return [option.text for option in chosen or [option for option in options if "disabled" not in option.given][:1]]
+
+
 class PageRenderer(HTMLParser):
     """Feeds a page's tags into a stack of open elements and renders those that close."""
 
@@ -157,12 +186,28 @@ class PageRenderer(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        hidden = parent.hidden or tag in HIDDEN or "hidden" in given or bool(_INVISIBLE.search(given.get("style") or ""))
-        self._open.append(Element(tag, hidden))
+        hidden = tag in HIDDEN or "hidden" in given or bool(_INVISIBLE.search(given.get("style") or ""))
+        if tag in HIDDEN_IN_SVG and self._count.get("svg"):
+            hidden = True
+        if tag == "option":
+            hidden = False  # a closed list shows its chosen option even so
+        self._open.append(Element(tag, parent.hidden or hidden))
+        if tag in ("select", "option"):
+            self._open[-1].given = given
+        elif tag == "optgroup" and parent.tag == "select":
+            parent.parts.append(Option(given.get("label") or "", {"disabled": None}))
         self._count[tag] = self._count.get(tag, 0) + 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # HTML ignores the slash
+        closed = tag not in VOID and (tag in FOREIGN or self._in_foreign())
+        self.handle_starttag(tag, attrs)
+        if closed:
+            self._close()
+
+    def _in_foreign(self) -> bool:
+        if not any(self._count.get(tag) for tag in FOREIGN):
+            return False
+        return next(e.tag for e in reversed(self._open) if e.tag in FOREIGN or e.tag in HTML_WITHIN) in FOREIGN
 
     def handle_endtag(self, tag: str) -> None:
         if self._count.get(tag):
@@ -172,8 +217,12 @@ class PageRenderer(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self._end_open(_HEAD, frozenset())
-        if not self._open[-1].hidden:
-            self._open[-1].parts.append(data)
+        element = self._open[-1]
+        if element.hidden or element.tag in SILENT:
+            return
+        if self._count.get("math") and not data.strip() and self._in_foreign():
+            return  # formulas have their own spacing
+        element.parts.append(data)
 
     def _end_open(self, tags: frozenset[str], within: frozenset[str]) -> None:
         """Close the outermost open element of ``tags`` below the nearest one of ``within``."""
@@ -214,6 +263,21 @@ class PageRenderer(HTMLParser):
             lines = lay_out(parts)
             indent = " " * len(marker)
             parent.parts.append(Block([marker + lines[0]] + [line and indent + line for line in lines[1:]] if lines else []))
+        elif tag == "option" and self._count.get("select"):
+            select = next(e for e in reversed(self._open) if e.tag == "select")
+            select.parts.append(Option(element.given.get("label") or " ".join(lay_out(parts)), element.given))
+        elif tag == "select":
+            shown = shown_options(element)
+            parent.parts.extend([Block([text]) for text in shown] if len(shown) > 1 else shown)
+        elif parent.tag in MATH_SIGNS:
+            # Parts of several signs are bracketed, so that it stays clear what belongs together.
+            text = " ".join(lay_out(parts))
+            several = tag not in MATH_TOKENS and len(text) > 1
+            sign = MATH_SIGNS[parent.tag][parent.items - 1 : parent.items] if parent.items else ""
+            parent.parts.append(sign + (f"({text})" if several else text))
+            parent.items += 1
+        elif tag == "mtd" or (tag == "text" and self._count.get("svg")):
+            parent.parts.extend([" ", *parts, " "])
         elif tag in ("dd", "blockquote"):
             parent.parts.append(Block([line and "  " + line for line in lay_out(parts)], tag in SPACED))
         elif tag in BLOCKS:

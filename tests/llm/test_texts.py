@@ -144,6 +144,18 @@ def test_page_text_after_a_head_without_end_tag():
     assert page_text("<head><noscript><p>no</noscript><style>a</style><body>Text") == "Text"
 
 
+def test_page_text_of_formulas_drawings_and_lists():
+    formula = "<math><semantics><mrow><mi>x</mi> <mo>=</mo> <mfrac><mn>1</mn> <mrow><mi>a</mi><mo>+</mo><mn>12</mn></mrow></mfrac></mrow><annotation>no</annotation></semantics></math>"
+    assert page_text(f"<p>So {formula} holds") == "So x=1/(a+12) holds"
+    assert page_text("<math><msubsup><mi>x</mi><mi>i</mi><mn>2</mn></msubsup></math>") == "x_i^2"
+    drawing = "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><g><path/><text>North</text><text>South</text></g></svg>"
+    assert page_text(f"<p>Map {drawing} end") == "Map North South end"
+    assert page_text("<p><svg/>after <math/>both <b/>bold</p>") == "after both bold"
+    assert page_text("<p>Size <select><option>S<option selected>M<option>L</select> now") == "Size M now"
+    assert page_text("<select><option disabled>S<optgroup label=g><option>M</select>") == "M"
+    assert page_text("<select multiple><optgroup label=g><option>S<option>M</select>") == "g\nS\nM"
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (None, None, None), (2, "", "")], "page_id bigint, url string, html string")
     assert sorted(r.text for r in extract_pages(pages.withColumn("text", pages["url"])).collect()) == ["", "", "x", "x"]
