@@ -14,6 +14,7 @@ within their length, and each finds its sequence from its rank alone.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -29,8 +30,8 @@ from martlens.llm.staging import documents, in_parts, staged
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 
-# Lengths are counted in units of so many tokens, rounded up.
-UNIT = 16
+# Lengths are rounded up to at most so many sizes.
+SIZES = 128
 # The linear program ends when its patterns are proven to be within this share of the optimum.
 TOLERANCE = 1e-3
 
@@ -169,6 +170,26 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     return patterns, used
 
 
+def rounded_lengths(histogram: dict[int, int], most: int = SIZES) -> dict[int, int]:
+    """The size that each length is rounded up to, itself a length that occurs.
+
+    A size takes in shorter lengths as long as they add few tokens of padding, so common
+    lengths stay exact, and all do if they are few.
+    """
+    allowed = 0.0
+    while True:
+        sizes: dict[int, int] = {}
+        padding = size = 0
+        for length in sorted(histogram, reverse=True):
+            padding += histogram[length] * (size - length)
+            if not sizes or padding > allowed:
+                size, padding = length, 0
+            sizes[length] = size
+        if len(set(sizes.values())) <= most:
+            return sizes
+        allowed = max(1.2 * allowed, 1e-4 * sum(length * n for length, n in histogram.items()) / most)
+
+
 @dataclass
 class PackingPlan:
     """Which ranks of each size go to which sequences, as rows of
@@ -187,7 +208,7 @@ class PackingPlan:
 
 
 def plan_packing(histogram: dict[int, int], capacity: int) -> PackingPlan:
-    """Pack so many pieces of each size (both in units) into sequences of ``capacity`` units."""
+    """Pack so many pieces of each size into sequences of ``capacity`` tokens."""
     plan, left = PackingPlan(), {size: count for size, count in sorted(histogram.items()) if count}
     if not left:
         return plan
@@ -222,9 +243,14 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     spark = pieces.sparkSession
     kept = staged(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
-    sized = kept.select("_piece", "length", F.ceil(F.col("length") / UNIT).cast("int").alias("size"))
-    histogram = {row["size"]: row["count"] for row in sized.groupBy("size").count().collect()}
-    plan = plan_packing(histogram, length // UNIT)
+    lengths = {row["length"]: row["count"] for row in kept.groupBy("length").count().collect()}
+    sizes = rounded_lengths(lengths)
+    histogram = Counter()
+    for size_of, count in lengths.items():
+        histogram[sizes[size_of]] += count
+    plan = plan_packing(histogram, length)
+    rounded = spark.createDataFrame(list(sizes.items()), "length bigint, size int")
+    sized = kept.select("_piece", "length").join(F.broadcast(rounded), "length")
 
     # About sqrt(n) groups of sqrt(n) pieces: ranks are counted within groups, then shifted.
     groups = max(1, int(sum(histogram.values()) ** 0.5))

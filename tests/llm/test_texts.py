@@ -71,6 +71,12 @@ def test_packing_plan_is_near_the_lower_bound():
     assert plan.sequences <= 1.01 * sum(s * n for s, n in histogram.items()) / 128 + 2
 
 
+@pytest.mark.parametrize("length, sequences", [(17, 10), (1, 1)])
+def test_packing_fills_sequences_with_short_pieces(spark, length, sequences):
+    pieces = spark.range(1200).selectExpr("id", f"{length}L AS length")
+    assert pack(pieces, 2048).select("sequence_id").distinct().count() == sequences
+
+
 def test_language_model_matches_plain_counts(odd_docs, no_docs):
     rows = [(r.doc_id, re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), r.text or "")) + [None]) for r in odd_docs.collect()]
     learned = [w for i, w in rows if i is None or zlib.crc32(str(i).encode()) % 10]
