@@ -34,6 +34,10 @@ END_ID = 1
 SIZES = 128
 # The linear program ends when its patterns are proven to be within this share of the optimum.
 TOLERANCE = 1e-3
+# It also ends when so many knapsack tables in a row save less than a tenth of that share.
+PATIENCE = 10
+SMALLEST_PIVOT = 1e-6
+PIVOTS_PER_SIZE = 50
 
 CACHED_WORDS = 500_000
 CACHED_WORD_CHARS = 40
@@ -113,61 +117,86 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TO
     return texts.mapInArrow(_cutter(tokenizer_path, length, end_id), schema)
 
 
-def _knapsack(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The highest total price that fits each room up to the capacity, and the size taken last for it (or -1)."""
-    value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(int(sizes[0]), capacity + 1):
-        fits = np.searchsorted(sizes, room, side="right")
-        totals = value[room - sizes[:fits]] + prices[:fits]
-        best = int(totals.argmax())
-        value[room] = max(totals[best], value[room - 1])
-        choice[room] = best if totals[best] > value[room - 1] else -1
-    return value, choice
+def _knapsack(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """The highest total price that fits each room from 0 to the capacity, any number of pieces of each size."""
+    value = np.zeros(capacity + 1)
+    for size, price in zip(sizes.tolist(), prices.tolist()):
+        # One, two, four ... pieces of a size: together they make up every number that fits.
+        while price > 0 and size <= capacity:
+            value[size:] = np.maximum(value[size:], value[:-size] + price)
+            size, price = 2 * size, 2 * price
+    return value
 
 
-def _filled(sizes: np.ndarray, choice: np.ndarray, first: int, capacity: int) -> np.ndarray:
-    """The pattern of one piece of the size at ``first`` and the best that fits beside it."""
-    counts, room = np.zeros(len(sizes)), capacity - sizes[first]
+def _filled(sizes: np.ndarray, prices: np.ndarray, value: np.ndarray, first: int) -> np.ndarray:
+    """The pattern of one piece of the size at ``first`` and the most valuable pieces that fit beside it."""
+    counts, room = np.zeros(len(sizes)), len(value) - 1 - int(sizes[first])
     counts[first] = 1
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            counts[choice[room]] += 1
-            room -= sizes[choice[room]]
+    while value[room] > 0:
+        fits = int(sizes.searchsorted(room, side="right"))
+        best = int((value[room - sizes[:fits]] + prices[:fits]).argmax())
+        size = int(sizes[best])
+        counts[best] += 1
+        room -= size
+        while room >= size and value[room - size] + prices[best] >= value[room] > 0:
+            counts[best] += 1
+            room -= size
     return counts
 
 
+def _cheapest(patterns: np.ndarray, basis: np.ndarray, demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The basis (columns of ``patterns``) that meets the demand with the fewest sequences, and its inverse."""
+    basis = basis.copy()
+    inverse = np.linalg.inv(patterns[:, basis])
+    for step in range(1, PIVOTS_PER_SIZE * len(demand)):
+        worth = inverse.sum(axis=0) @ patterns
+        worth[basis] = 0
+        entering = int(worth.argmax())
+        change = inverse @ patterns[:, entering]
+        limits = np.where(change > SMALLEST_PIVOT, np.maximum(inverse @ demand, 0) / np.maximum(change, SMALLEST_PIVOT), np.inf)
+        if worth[entering] <= 1 + TOLERANCE / 10 or not np.isfinite(limits.min()):
+            break
+        # Of the patterns that run out first, the one that changes most leaves: larger pivots keep the basis sound.
+        leaving = int(np.where(limits <= limits.min() * (1 + 1e-9) + 1e-9, change, 0).argmax())
+        basis[leaving] = entering
+        if step % 50 == 0:  # rounding errors must not add up
+            inverse = np.linalg.inv(patterns[:, basis])
+        else:
+            row = inverse[leaving] / change[leaving]
+            inverse -= np.outer(change, row)
+            inverse[leaving] = row
+    return basis, np.linalg.inv(patterns[:, basis])
+
+
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (columns of counts by size) and how often to use each, fractions included.
 
-    ``sizes`` are distinct and ascending.  A revised simplex method: the basis starts with one
-    pattern for each size.  One knapsack table gives, for each size, the most valuable pattern
-    that holds it; those worth more than the sequence they fill enter the basis one by one.
+    ``sizes`` are distinct and ascending.  The linear program starts with one pattern for each
+    size and is solved by the simplex method.  Its prices go into a knapsack table, which gives
+    for each size the most valuable pattern that holds it; those worth more than the sequence
+    they fill join the program, which is solved again.
+
+    It ends when the sequences used are within ``TOLERANCE`` of a proven lower bound, or when
+    ``PATIENCE`` tables in a row have brought next to nothing.  Each size's demand is raised by
+    a tiny share of its own, so that the simplex method does not go in circles.
     """
-    patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1 / np.diag(patterns))
-    used = inverse @ demand
-    while used.sum() > (1 + TOLERANCE) * (sizes @ demand) / capacity:
-        prices = np.maximum(inverse.sum(axis=0), 0)
-        value, choice = _knapsack(sizes, prices, capacity)
+    demand = demand * (1 + 1e-6 * np.random.RandomState(0).permutation(len(sizes)) / len(sizes))
+    patterns, basis = np.diag(capacity // sizes).astype(float), np.arange(len(sizes))
+    bound, fewest, idle = float(sizes @ demand) / capacity, np.inf, 0
+    while True:
+        basis, inverse = _cheapest(patterns, basis, demand)
+        used = np.maximum(inverse @ demand, 0)
+        prices = inverse.sum(axis=0)
+        value = _knapsack(sizes, prices, capacity)
         worth = prices + value[capacity - sizes]
-        for first in np.argsort(-worth):
-            if worth[first] <= 1 + TOLERANCE:
-                break
-            entering = _filled(sizes, choice, first, capacity)
-            if inverse.sum(axis=0) @ entering <= 1 + TOLERANCE:
-                continue
-            change = inverse @ entering
-            leaving = int(np.where(change > 1e-9, used / np.maximum(change, 1e-9), np.inf).argmin())
-            patterns[:, leaving] = entering
-            row = inverse[leaving] / change[leaving]
-            inverse -= np.outer(change, row)
-            inverse[leaving] = row
-            used = np.maximum(inverse @ demand, 0)
-        if worth.max() <= 1 + TOLERANCE:
-            break
-    return patterns, used
+        bound = max(bound, float(np.maximum(prices, 0) @ demand) / value[capacity])
+        idle = 0 if used.sum() < fewest * (1 - TOLERANCE / 10) else idle + 1
+        fewest = min(fewest, used.sum())
+        better = np.flatnonzero(worth > 1 + TOLERANCE / 10)
+        if used.sum() <= (1 + TOLERANCE) * bound or idle >= PATIENCE or not len(better):
+            return patterns[:, basis], used
+        new = np.array([_filled(sizes, prices, value, first) for first in better]).T
+        patterns = np.hstack([patterns, np.unique(new, axis=1)])
 
 
 def rounded_lengths(histogram: dict[int, int], most: int = SIZES) -> dict[int, int]:

@@ -15,7 +15,7 @@ from martlens.llm.byte_bpe import decode_documents, encode_documents, encoding
 from martlens.llm.html_text import extract_pages, page_text
 from martlens.llm.language_model import DISCOUNT, score_documents
 from martlens.llm.licenses import scan_licenses
-from martlens.llm.packing import pack, packed_sequences, plan_packing, token_pieces
+from martlens.llm.packing import WordTokenizer, pack, pack_documents, packed_sequences, plan_packing, rounded_lengths, token_pieces
 from martlens.llm.quality import fit_quality_model, keep_good, learn_quality, quality_scores
 from martlens.llm.token_counts import WORD_START, UnigramCounter, token_counts
 from tests.llm.conftest import sentence
@@ -71,6 +71,39 @@ def test_packing_plan_is_near_the_lower_bound():
     assert plan.sequences <= 1.01 * sum(s * n for s, n in histogram.items()) / 128 + 2
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_packing_plan_of_few_large_pieces_ends_near_the_lower_bound(seed):
+    rng = np.random.RandomState(seed)
+    lengths = [rng.randint(1, 2049, 600), np.clip(rng.exponential(600, 174), 1, 2048), np.where(rng.rand(2000) < 0.3, 2048, rng.lognormal(5, 1, 2000).clip(1, 2048))]
+    counts = Counter(lengths[seed % 3].astype(int).tolist())
+    sizes = rounded_lengths(counts)
+    histogram = Counter()
+    for length, count in counts.items():
+        histogram[sizes[length]] += count
+    assert len(histogram) <= 128
+    plan, used = plan_packing(histogram, 2048), Counter()
+    for size, first, end, _, _ in plan.rows:
+        used[size] += end - first
+    assert used == histogram
+    assert plan.sequences <= 1.04 * sum(s * n for s, n in histogram.items()) / 2048 + 2
+
+
+def test_plain_words_have_the_ids_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    text = "Plain words, ÀÉÎÖÜ Straße ñandú ÿ! don't a1b2 x.y e\u0301te\u0301 Ǆ İstanbul ΣΑΣ \u00aa \u00b5m ÷ × ...?! Hello,hello HELLO " + "long" * 30
+    ids = np.frombuffer(WordTokenizer(path).encode(text + "\n" + text), "<u4").tolist()
+    assert ids == 2 * Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_packed_pieces_carry_the_checksum_of_their_ids(odd_docs):
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    pieces = token_pieces(odd_docs, path).collect()
+    wanted = Counter((r.doc_id, r.start, r.length, zlib.crc32(r.ids)) for r in pieces)
+    assert Counter((r.doc_id, r.start, r.length, r.ids_crc32) for r in pack_documents(odd_docs, path).collect()) == wanted
+
+
 @pytest.mark.parametrize("length, sequences", [(17, 10), (1, 1)])
 def test_packing_fills_sequences_with_short_pieces(spark, length, sequences):
     pieces = spark.range(1200).selectExpr("id", f"{length}L AS length")
