@@ -14,6 +14,7 @@ within their length, and each finds its sequence from its rank alone.
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -42,9 +43,29 @@ PIVOTS_PER_SIZE = 50
 CACHED_WORDS = 500_000
 CACHED_WORD_CHARS = 40
 
+# Letters that are one character each in every normal form, then common marks.
+PLAIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([.,;:!?]*)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """How a byte-level vocabulary writes the letters of a plain word.
+
+    Printable Latin-1 characters stand for the byte of their number, the other bytes for
+    characters from 256 on, in order.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    byte = [chr(b if b in printable else next(others)) for b in range(256)]
+    return {c: "".join(byte[b] for b in chr(c).encode()) for c in range(256)}
+
 
 class WordTokenizer:
-    """Ids of a tokenizer that never joins text across spaces, with a bounded memory of words seen."""
+    """Ids of a tokenizer with a bounded memory of words seen.
+
+    The tokenizer lower-cases, never joins text across spaces, and never letters with other
+    signs.  So a word of plain letters goes straight to its byte-pair model, once in any case
+    and with any marks after it; all other words take the tokenizer's whole way.
+    """
 
     def __init__(self, path: str):
         # Spark runs one task per core already.
@@ -52,15 +73,41 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._letters = _byte_letters()
         self._known: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {"": b""}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
+    def _encode_whole(self, words: list[str]) -> list[bytes]:
         ids = []
         for begin in range(0, len(words), 5000):  # encodings are a hundred times larger than their ids
             found = self._tokenizer.encode_batch_fast(words[begin : begin + 5000], add_special_tokens=False)
             ids.extend(np.array(e.ids, dtype="<u4").tobytes() for e in found)
         return ids
 
+    def _encode_plain(self, letters: str, marks: str) -> bytes:
+        parts, letters = self._parts, letters.lower()
+        if letters not in parts:
+            if len(parts) > CACHED_WORDS:
+                parts.clear()
+                parts[""] = b""
+            tokens = self._model.tokenize(letters.translate(self._letters))
+            parts[letters] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
+        if marks not in parts:
+            parts[marks] = self._encode_whole([marks])[0]
+        return parts[letters] + parts[marks]
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        ids, others = {}, []
+        for word in words:
+            plain = PLAIN_WORD.fullmatch(word) if len(word) <= CACHED_WORD_CHARS else None
+            if plain:
+                ids[word] = self._encode_plain(plain[1], plain[2])
+            else:
+                others.append(word)
+        ids.update(zip(others, self._encode_whole(others)))
+        return ids
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
@@ -70,7 +117,7 @@ class WordTokenizer:
             if len(known) > CACHED_WORDS:
                 known.clear()
                 new = list(set(words))
-            known.update(zip(new, self._encode(new)))
+            known.update(self._encode(new))
         ids = b"".join([known[word] for word in words])
         for word in new:
             if len(word) > CACHED_WORD_CHARS:
