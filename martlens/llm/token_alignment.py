@@ -29,10 +29,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from martlens.llm.byte_bpe import PATTERN
-from martlens.llm.staging import documents, staged
+from martlens.llm.staging import documents, in_parts, staged
 
 # A task works on so many bytes of text at a time, or on one longer text.
-PART_BYTES = 1 << 20
+PART_BYTES = 1 << 18
+# A task merges its partial counts when it holds so many.
+PARTIAL_COUNTS = 1_000_000
 
 
 @dataclass
@@ -101,6 +103,20 @@ def _lists(values: pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
 
 
+def _packed(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """So many ids each as little-endian 32-bit integers."""
+    offsets = np.append(0, 4 * np.cumsum(counts)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<i4"))])
+
+
+def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a packed column, and where those of each row begin (and end)."""
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1] // 4
+    ids = np.frombuffer(data, "<i4") if data else np.zeros(0, np.int32)
+    return ids[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def _encoded(vocabulary: Vocabulary, texts: list[str]) -> tuple[pa.Array, pa.Array]:
     """Token ids by text, and the bytes that they spell."""
     ids = pa.array(vocabulary.encode(texts), pa.list_(pa.int32()))
@@ -147,8 +163,8 @@ def align(texts: pa.Array, a: Vocabulary, b: Vocabulary) -> pa.Table:
             "n_a": pc.list_value_length(ids_a),
             "n_b": pc.list_value_length(ids_b),
             "groups": pc.binary_join(_lists(groups, counts), ";"),
-            "a": _lists(pa.array(flat_a[at_a]), counts),
-            "b": _lists(pa.array(flat_b[at_b]), counts),
+            "a": _packed(flat_a[at_a], counts),
+            "b": _packed(flat_b[at_b], counts),
         }
     )
 
@@ -167,21 +183,28 @@ def aligned_documents(docs: DataFrame, byte_level_path: str, piece_path: str) ->
     """``doc_id, n_a, n_b, groups, a, b`` for every row of ``docs``; A is the byte-level tokenizer, B the other.
 
     ``groups`` reads ``a1,a2|b1;a3|b2,b3``.  ``a`` and ``b`` are the last ids of each group, which end
-    together.  Texts that are null, empty or changed by a tokenizer have no groups.  Repeated rows give
+    together, as little-endian 32-bit integers.  Texts that are null, empty or changed by a tokenizer have no groups.  Repeated rows give
     equal rows, and columns other than ``doc_id`` and ``text`` play no part.
     """
     texts = docs.select(docs["doc_id"].cast("bigint").alias("doc_id"), docs["text"].cast("string").alias("text"))
-    ids = pa.list_(pa.int32())
-    columns = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("a", ids), ("b", ids)]
-    schema = "doc_id bigint, n_a bigint, n_b bigint, groups string, a array<int>, b array<int>"
+    columns = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("a", pa.binary()), ("b", pa.binary())]
+    schema = "doc_id bigint, n_a bigint, n_b bigint, groups string, a binary, b binary"
     return texts.mapInArrow(_aligner(byte_level_path, piece_path, pa.schema(columns)), schema)
 
 
 def _count_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = pa.table({"a": batch["a"].flatten(), "b": batch["b"].flatten()})
-        counts = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-        yield from counts.select(["a", "b", "count_all"]).rename_columns(["a", "b", "links"]).combine_chunks().to_batches()
+    counts = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "links": pa.array([], pa.int64())})
+
+    def merged(table: pa.Table) -> pa.Table:
+        return table.group_by(["a", "b"], use_threads=False).aggregate([("links", "sum")]).rename_columns(["a", "b", "links"])
+
+    for batch in in_parts(batches):
+        links = pa.table({"a": _unpacked(batch["a"])[0], "b": _unpacked(batch["b"])[0]})
+        part = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns(["a", "b", "links"])
+        counts = pa.concat_tables([counts, part])
+        if len(counts) > PARTIAL_COUNTS:
+            counts = merged(counts)
+    yield from merged(counts).combine_chunks().to_batches()
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -193,14 +216,11 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 def _scorer(counts):
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, links, best = counts.value
-        for batch in batches:
-            text = pc.list_parent_indices(batch["a"]).to_numpy()
-            at = np.searchsorted(keys, _pair_key(batch["a"].flatten().to_numpy(), batch["b"].flatten().to_numpy()))
-            n_best, total = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
-            np.add.at(n_best, text, best[at])
-            np.add.at(total, text, links[at])
-            n_links = pc.list_value_length(batch["a"]).cast(pa.int64())
-            columns = [*(batch[c] for c in ("doc_id", "n_a", "n_b", "groups")), n_links, pa.array(n_best), pa.array(total)]
+        for batch in in_parts(batches):
+            (a, begins), (b, _) = _unpacked(batch["a"]), _unpacked(batch["b"])
+            at = np.searchsorted(keys, _pair_key(a, b))
+            sums = [np.diff(np.append(0, np.cumsum(values[at]))[begins]) for values in (best, links)]
+            columns = [*(batch[c] for c in ("doc_id", "n_a", "n_b", "groups")), *map(pa.array, (np.diff(begins).astype(np.int64), *sums))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum"])
 
     return score
@@ -228,8 +248,9 @@ def corpus_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The alignment of every text of ``documents`` with the tokenizers in ``$TOKENIZER_DIR``, its groups as SHA-256."""
     folder = os.environ["TOKENIZER_DIR"]
     paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
-    scored = score_alignment(staged(aligned_documents(documents(spark, source_dir), *paths), "aligned"))
-    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = aligned_documents(documents(spark, source_dir), *paths)
+    hashed = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_alignment(staged(aligned.withColumn("groups", hashed), "aligned"))
     return scored.select(
-        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", groups.alias("groups_sha256")
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -17,6 +18,10 @@ A = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 B = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def ids(packed):
+    return np.frombuffer(packed, "<i4").tolist()
+
+
 @pytest.fixture(scope="module")
 def plain_align():
     tokenizer, model = Tokenizer.from_file(A), sentencepiece.SentencePieceProcessor(model_file=B)
@@ -63,7 +68,7 @@ def test_alignment_matches_the_plain_version(spark, odd_docs, no_docs, plain_ali
     rows = [(r.doc_id, *plain_align(r.text)) for r in docs.collect()]
     assert any(n_a == 0 for i, n_a, *_ in rows if i and i >= 100) and sum(n_a > 0 for _, n_a, *_ in rows) > 15
     aligned = aligned_documents(docs, A, B).cache()
-    assert Counter((r.doc_id, r.n_a, r.n_b, r.groups, tuple(zip(r.a, r.b))) for r in aligned.collect()) == Counter(
+    assert Counter((r.doc_id, r.n_a, r.n_b, r.groups, tuple(zip(ids(r.a), ids(r.b)))) for r in aligned.collect()) == Counter(
         (i, n_a, n_b, groups, tuple(links)) for i, n_a, n_b, groups, links in rows
     )
     counts = Counter(link for *_, links in rows for link in links)
