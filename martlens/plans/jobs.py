@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.operators import approximate, categories, concentration, growth, model, persons, profiling, quality
+from martlens.operators import (
+    approximate,
+    categories,
+    concentration,
+    growth,
+    lifecycle,
+    model,
+    persons,
+    prices,
+    profiling,
+    quality,
+)
 from martlens.plans import extracts
 from martlens.sources.readers import RawTables, load_raw_tables
 
@@ -406,3 +417,29 @@ def category_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category Pareto extract."""
     raw = _tables(spark, source_dir)
     return extracts.category_pareto(_fact(raw), raw.products)
+
+
+# Order lifecycle and prices ----------------------------------------------------------
+
+
+def delivery_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile of delivery days, by the state orders are sent from."""
+    raw = _tables(spark, source_dir)
+    return lifecycle.delivery_time_percentiles(raw.orders, raw.items, raw.sellers)
+
+
+def order_status_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that reached each lifecycle step, and the median days between steps, per purchase month."""
+    return lifecycle.order_status_funnel(_tables(spark, source_dir).orders)
+
+
+def seller_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most orders that each seller had in transit at once, and when."""
+    raw = _tables(spark, source_dir)
+    return lifecycle.seller_open_orders(raw.orders, raw.items)
+
+
+def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale beside the last different price of its product."""
+    raw = _tables(spark, source_dir)
+    return prices.price_change_effect(raw.orders, raw.items)

@@ -157,3 +157,13 @@ def read_latest(spark: SparkSession, table_root: str) -> DataFrame:
     if run is None:
         raise FileNotFoundError(f"no committed run under {table_root}")
     return spark.read.parquet(join(table_root, run))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to a new folder of the lake and read it back.
+
+    What follows reads files that all executors see, so it neither repeats the work before
+    nor loses it with an executor.
+    """
+    path = write_run(df, join(default_lake(df.sparkSession), "work", name), new_run_id())
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from martlens.operators import categories, concentration, growth, model, persons, profiling, quality
+from martlens.operators import categories, concentration, growth, lifecycle, model, persons, prices, profiling, quality
 from martlens.plans import extracts, jobs
 from tests.compare import assert_same_bag, duckdb_over
 from tests.conftest import table_dir
@@ -69,6 +69,10 @@ CASES = {
     "revenue_growth_drivers": growth.REVENUE_GROWTH_DRIVERS_SQL,
     "return_curve": persons.RETURN_CURVE_SQL,
     "category_cross_sell": categories.CATEGORY_CROSS_SELL_SQL,
+    "delivery_time_percentiles": lifecycle.DELIVERY_TIME_PERCENTILES_SQL,
+    "order_status_funnel": lifecycle.ORDER_STATUS_FUNNEL_SQL,
+    "seller_open_orders": lifecycle.SELLER_OPEN_ORDERS_SQL,
+    "price_change_effect": prices.PRICE_CHANGE_EFFECT_SQL,
 }
 
 TABLE_SETS = ("sf0.01", "odd")
