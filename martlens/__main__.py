@@ -14,14 +14,15 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from martlens.plans import jobs, pipeline, refresh, scoring
+from martlens.plans import jobs, pipeline, refresh, scoring, slices
+from martlens.streaming import deliveries
 from martlens.streaming import jobs as streams
 
 
 def available_jobs() -> dict:
     """Every runnable job of the library by name: functions of ``(spark, source_dir)``."""
     found = {}
-    for module in (jobs, pipeline, refresh, scoring, streams):
+    for module in (jobs, pipeline, refresh, scoring, slices, streams, deliveries):
         for name, func in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or func.__module__ != module.__name__:
                 continue

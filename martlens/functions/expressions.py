@@ -75,6 +75,16 @@ def month_index(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one time without zone to another."""
+    return ((end - start).cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def utc_instant(timestamp: Column) -> Column:
+    """A time without zone as an instant in UTC, whatever the session's zone, for event-time columns."""
+    return F.timestamp_micros(micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), timestamp))
+
+
 def customer_type_label(order_count: Column) -> Column:
     """``One-time`` for exactly one distinct order, ``Repeat`` otherwise (zero included)."""
     return F.when(order_count == 1, F.lit(ONE_TIME)).otherwise(F.lit(REPEAT))

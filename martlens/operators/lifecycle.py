@@ -6,10 +6,10 @@ the earliest one that is not null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlens.functions.expressions import month_start
+from martlens.functions.expressions import micros_between, month_start
 from martlens.functions.selection import exact_percentiles
 
 PURCHASED, APPROVED = "order_purchase_timestamp", "order_approved_at"
@@ -67,11 +67,6 @@ def order_times(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(*earliest)
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from one time without zone to another."""
-    return ((end - start).cast("interval second").cast("decimal(18,6)") * 1_000_000).cast("bigint")
-
-
 def delivery_time_percentiles(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Median and 90th percentile of days from purchase to delivery, by the state orders are sent from.
 

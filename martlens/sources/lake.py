@@ -167,3 +167,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = write_run(df, join(default_lake(df.sparkSession), "work", name), new_run_id())
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and those above it, if absent, and return its path."""
+    fs, target = _filesystem(spark, path)
+    fs.mkdirs(target)
+    return path
+
+
+def move_into_place(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished folder the name that readers watch, so that they never see half of it."""
+    fs, target = _filesystem(spark, path)
+    if not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written), target):
+        raise RuntimeError(f"could not move {written} to {path}")

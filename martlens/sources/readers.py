@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
-from martlens.sources.schemas import ARRIVAL_SCHEMAS, RAW_SCHEMAS
+from martlens.sources.schemas import RAW_SCHEMAS, TABLE_SCHEMAS
 
 # Text survives a round trip: outer spaces stay, and quotes are doubled as CSV parsers expect.
 CSV_TEXT = {"encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -61,7 +61,7 @@ def read_parquet_table(spark: SparkSession, source_dir: str, name: str) -> DataF
 
     A declared column that the files lack stops the read; it would otherwise be null throughout.
     """
-    path, schema = table_path(source_dir, name), {**RAW_SCHEMAS, **ARRIVAL_SCHEMAS}[name]
+    path, schema = table_path(source_dir, name), TABLE_SCHEMAS[name]
     missing = set(schema.names) - set(spark.read.parquet(path).columns)
     if missing:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")

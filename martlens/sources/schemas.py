@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -103,6 +104,18 @@ ARRIVAL_SCHEMAS: dict[str, StructType] = {
     "item_arrivals": StructType([_LANDED_AT, *ORDER_ITEMS.fields]),
 }
 
+# What visitors do, as it is logged.
+EVENTS = StructType(
+    [
+        _field("event_id", LongType()),
+        _field("ts", TimestampNTZType()),
+        _field("user_id", LongType()),
+        _text("event_type", 50),
+    ]
+)
+
+TABLE_SCHEMAS: dict[str, StructType] = {**RAW_SCHEMAS, **ARRIVAL_SCHEMAS, "events": EVENTS}
+
 FACT_ORDER_ITEMS = StructType(
     [
         _text("order_id", 50),

@@ -118,7 +118,7 @@ def run_copy_stream(spark: SparkSession, source_dir: str, root: str, name: str)
 # Stage 2 helpers ---------------------------------------------------------------------
 
 
-def _complete(spark: SparkSession, aggregated: DataFrame, root: str, schema: StructType) -> DataFrame:
+def complete_result(spark: SparkSession, aggregated: DataFrame, root: str, schema: StructType) -> DataFrame:
     """Run a complete-mode aggregate and return its newest full result."""
     table = BatchTable(spark, join(root, "result"))
     run_until_caught_up(
@@ -157,7 +157,7 @@ def stream_monthly_revenue(spark: SparkSession, source_dir: str, state_dir: str
         F.sum("item_revenue").cast(REVENUE).alias("monthly_revenue")
     )
     schema = StructType([StructField("month", TimestampNTZType()), StructField("monthly_revenue", REVENUE)])
-    result = _complete(spark, monthly, join(root, "monthly_revenue"), schema)
+    result = complete_result(spark, monthly, join(root, "monthly_revenue"), schema)
     return result.orderBy(F.col("month").asc_nulls_last())
 
 
@@ -173,35 +173,7 @@ def stream_monthly_orders(spark: SparkSession, source_dir: str, state_dir: str |
         .agg(F.count("order_id").alias("monthly_orders"))
     )
     schema = StructType([StructField("month", TimestampNTZType()), StructField("monthly_orders", LongType())])
-    return _complete(spark, monthly, join(root, "monthly_orders"), schema).orderBy(F.col("month").asc_nulls_last())
-
-
-def stream_orders_with_watermark(
-    spark: SparkSession, source_dir: str, state_dir: str | None = None, delay: str = "7 days"
-) -> DataFrame:
-    """Monthly distinct orders, dropping order rows older than the latest purchase time minus ``delay``.
-
-    The watermark bounds the deduplication state: an order id is remembered
-    only while its purchase time is within the delay, and later copies or
-    late rows behind the watermark are dropped.  Spark's event-time column
-    must carry a time zone, so the purchase time is read in the session zone
-    for the watermark only; months come from the zone-less time.
-    """
-    root = state_root(spark, source_dir, state_dir)
-    orders = (
-        stream_table(spark, source_dir, "market_orders")
-        .where(F.col("order_purchase_timestamp").isNotNull())
-        .withColumn("event_time", F.col("order_purchase_timestamp").cast("timestamp"))
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(["order_id"])
-    )
-    monthly = orders.groupBy(month_start_midnight(F.col("order_purchase_timestamp")).alias("month")).agg(
-        F.count("order_id").alias("monthly_orders")
-    )
-    schema = StructType([StructField("month", TimestampNTZType()), StructField("monthly_orders", LongType())])
-    return _complete(spark, monthly, join(root, f"orders_with_watermark_{delay.replace(' ', '_')}"), schema).orderBy(
-        "month"
-    )
+    return complete_result(spark, monthly, join(root, "monthly_orders"), schema).orderBy(F.col("month").asc_nulls_last())
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -221,7 +193,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str, state_dir: str |
             StructField("item_lines", LongType()),
         ]
     )
-    return _complete(spark, daily, join(root, "daily_revenue"), schema).orderBy("window_start")
+    return complete_result(spark, daily, join(root, "daily_revenue"), schema).orderBy("window_start")
 
 
 def _person_order_counts(spark: SparkSession, source_dir: str, root: str) -> DataFrame:

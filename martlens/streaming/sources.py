@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlens.sources.lake import _filesystem, create_marker, exists, join, list_markers, read_marker
 from martlens.sources.readers import table_path
-from martlens.sources.schemas import RAW_SCHEMAS
+from martlens.sources.schemas import TABLE_SCHEMAS
 
 
 # Session setting for the most files of a table that one micro-batch reads, and its default.
@@ -20,16 +20,20 @@ DEFAULT_FILES_PER_TRIGGER = "1000"
 BATCHES_PER_SNAPSHOT = 20
 
 
-def stream_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, source_dir: str, name: str, at_once: bool = False) -> DataFrame:
     """Read a raw table as an unbounded stream of its files, in file order.
 
+    With ``at_once``, one micro-batch takes all files that are new.
+
     A table stored as a folder of files is streamed file by file; a table
     stored as one file is picked out of its folder with a name filter.
     """
     path = table_path(source_dir, name)
     fs, hadoop_path = _filesystem(spark, path)
     files = spark.conf.get(FILES_PER_TRIGGER, DEFAULT_FILES_PER_TRIGGER)
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if not at_once:
+        reader = reader.option("maxFilesPerTrigger", files)
     if fs.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)

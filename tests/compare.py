@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLE_NAMES = ("market_orders", "order_items", "customers", "products", "sellers", "order_arrivals", "item_arrivals")
+TABLE_NAMES = ("market_orders", "order_items", "customers", "products", "sellers", "order_arrivals", "item_arrivals", "events")
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -47,15 +47,6 @@ def test_restart_on_same_checkpoint_repeats_nothing(spark, odd, state):
         )
 
 
-def test_watermarked_orders_never_exceed_exact_counts(spark, odd, state):
-    path, con = odd
-    exact = dict(con.sql(streams.STREAM_MONTHLY_ORDERS_SQL).fetchall())
-    result = streams.stream_orders_with_watermark(spark, path, state_dir=state).collect()
-    assert result
-    for month, orders in result:
-        assert orders <= exact[month]
-
-
 def test_update_batches_are_merged_into_a_snapshot(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(sources, "BATCHES_PER_SNAPSHOT", 3)
     table = sources.BatchTable(spark, scratch_dir)
