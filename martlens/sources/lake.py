@@ -89,6 +89,23 @@ def file_version(spark: SparkSession, *paths: str) -> str:
     return hashlib.sha1(repr(found).encode()).hexdigest()[:8]
 
 
+def first_file_columns(spark: SparkSession, path: str) -> list[str]:
+    """Columns in the footer of a Parquet table's first file, read without a Spark job; none if it has no file."""
+    fs, target = _filesystem(spark, path)
+    while fs.getFileStatus(target).isDirectory():
+        inside = [s.getPath() for s in fs.listStatus(target) if s.getPath().getName()[0] not in "._"]
+        if not inside:
+            return []
+        target = inside[0]
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(target, conf))
+    try:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()
+
+
 def create_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file atomically: write a hidden temporary file, then rename it into place."""
     fs, target = _filesystem(spark, path)

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from martlens.sources.lake import first_file_columns
 from martlens.sources.schemas import RAW_SCHEMAS, TABLE_SCHEMAS
 
 # Text survives a round trip: outer spaces stay, and quotes are doubled as CSV parsers expect.
@@ -35,20 +37,31 @@ class RawTables:
 
     def by_name(self) -> dict[str, DataFrame]:
         """Tables keyed by their input names."""
-        return {
-            "market_orders": self.orders,
-            "order_items": self.items,
-            "customers": self.customers,
-            "products": self.products,
-            "sellers": self.sellers,
-        }
+        return {name: getattr(self, field) for field, name in TABLE_OF.items()}
+
+
+TABLE_OF = {
+    "orders": "market_orders",
+    "items": "order_items",
+    "customers": "customers",
+    "products": "products",
+    "sellers": "sellers",
+}
+
+
+class StoredTables(RawTables):
+    """The five tables of a source folder; each is opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        object.__setattr__(self, "_open", lru_cache(partial(read_parquet_table, spark, source_dir)))
+
+    def __getattribute__(self, name: str):
+        return self._open(TABLE_OF[name]) if name in TABLE_OF else object.__getattribute__(self, name)
 
 
 def raw_tables(frames: dict[str, DataFrame]) -> RawTables:
     """Raw tables from frames keyed by their input names."""
-    return RawTables(
-        frames["market_orders"], frames["order_items"], frames["customers"], frames["products"], frames["sellers"]
-    )
+    return RawTables(**{field: frames[name] for field, name in TABLE_OF.items()})
 
 
 def table_path(source_dir: str, name: str, extension: str = "parquet") -> str:
@@ -62,7 +75,9 @@ def read_parquet_table(spark: SparkSession, source_dir: str, name: str) -> DataF
     A declared column that the files lack stops the read; it would otherwise be null throughout.
     """
     path, schema = table_path(source_dir, name), TABLE_SCHEMAS[name]
-    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    missing = set(schema.names) - set(first_file_columns(spark, path))
+    if missing:  # folders may name further columns
+        missing -= set(spark.read.parquet(path).columns)
     if missing:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
     return spark.read.schema(schema).parquet(path)
@@ -100,5 +115,5 @@ def _typed(field: StructField) -> Column:
 
 
 def load_raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
-    """Load all five raw tables from Parquet files in ``source_dir``."""
-    return raw_tables({name: read_parquet_table(spark, source_dir, name) for name in RAW_SCHEMAS})
+    """All five raw tables from Parquet files in ``source_dir``, opened as they are used."""
+    return StoredTables(spark, source_dir)
