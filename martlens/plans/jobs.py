@@ -14,6 +14,7 @@ from martlens.operators import (
     categories,
     concentration,
     growth,
+    journeys,
     lifecycle,
     model,
     persons,
@@ -443,3 +444,18 @@ def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sale beside the last different price of its product."""
     raw = _tables(spark, source_dir)
     return prices.price_change_effect(raw.orders, raw.items)
+
+
+# Journeys of buyers ------------------------------------------------------------------
+
+
+def category_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paths of categories that buyers commonly follow over their purchase dates."""
+    raw = _tables(spark, source_dir)
+    return journeys.category_sequences(raw.orders, raw.items, raw.customers, raw.products)
+
+
+def seller_influence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers ranked by the buyers that they pass on to other sellers."""
+    raw = _tables(spark, source_dir)
+    return journeys.seller_influence(raw.orders, raw.items, raw.customers)
