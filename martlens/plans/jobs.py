@@ -13,6 +13,7 @@ from martlens.operators import (
     approximate,
     categories,
     concentration,
+    forecast,
     growth,
     journeys,
     lifecycle,
@@ -459,3 +460,13 @@ def seller_influence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sellers ranked by the buyers that they pass on to other sellers."""
     raw = _tables(spark, source_dir)
     return journeys.seller_influence(raw.orders, raw.items, raw.customers)
+
+
+# Forecasts ---------------------------------------------------------------------------
+
+
+def revenue_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each category in the next three months, with a band and the error on held-back months."""
+    raw = _tables(spark, source_dir)
+    monthly = categories.monthly_category_revenue(_fact(raw), raw.products)
+    return forecast.revenue_forecast_by_category(monthly)
