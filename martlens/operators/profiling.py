@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.sql_text import FACT_SQL, PRODUCT_VERSIONS_SQL
+from martlens.operators.model import fact_order_items
 
 PREVIEW_ROWS = 5
+# So many item lines at most reach the driver for a preview of the fact.
+MOST_PREVIEW_LINES = 100_000
 TOP_ORDERS = 10
 
 RAW_ROW_COUNTS_SQL = """
@@ -57,6 +60,23 @@ def preview(df: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return df.limit(rows)
 
 
+def preview_fact(orders: DataFrame, items: DataFrame, rows: int = PREVIEW_ROWS, lines: int = 1000) -> DataFrame:
+    """A few rows of the fact, without building it.
+
+    A handful of item lines is joined with the orders, which are read only until there are enough
+    matches.  If those lines have too few, ten times as many are taken.
+    """
+    while True:
+        some = items.where(F.col("order_id").isNotNull()).head(lines)
+        found = fact_order_items(items.sparkSession.createDataFrame(some, items.schema), orders)
+        first = found.head(rows)
+        if len(first) == rows or len(some) < lines:
+            return items.sparkSession.createDataFrame(first, found.schema)
+        if lines >= MOST_PREVIEW_LINES:  # matches are rare, so look through all lines
+            return preview(fact_order_items(items, orders), rows)
+        lines *= 10
+
+
 def raw_row_counts(items: DataFrame, customers: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Row counts of the item, customer, product and seller tables."""
     return row_counts({"order_items": items, "customers": customers, "products": products, "sellers": sellers})

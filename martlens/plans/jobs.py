@@ -98,7 +98,8 @@ def model_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five fact rows."""
-    return profiling.preview(_fact(_tables(spark, source_dir)))
+    raw = _tables(spark, source_dir)
+    return profiling.preview_fact(raw.orders, raw.items)
 
 
 # Quality -----------------------------------------------------------------------------

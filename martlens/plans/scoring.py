@@ -1,15 +1,27 @@
-"""Learns, stores and applies the model of repeat purchases."""
+"""Learns, stores and applies the models of who buys again and how often."""
 
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.operators import model, scoring
+from martlens.operators import expected, model, scoring
 from martlens.operators.persons import PERSON
-from martlens.sources.lake import commit_run, default_lake, join, latest_run, new_run_id, read_marker, write_run
+from martlens.sources.lake import (
+    commit_run,
+    default_lake,
+    join,
+    latest_run,
+    new_run_id,
+    read_marker,
+    source_key,
+    stored,
+    write_run,
+)
 from martlens.sources.readers import load_raw_tables
 
 MODELS = "models/repeat_purchase"
@@ -50,3 +62,38 @@ def evaluation(spark: SparkSession, lake_dir: str | None = None) -> dict:
     """Error of the newest stored model on held-out persons, beside that of the plain share of returning persons."""
     root = join(lake_dir or default_lake(spark), MODELS)
     return json.loads(read_marker(spark, join(root, "_committed", latest_run(spark, root))))
+
+
+# Orders expected ---------------------------------------------------------------------
+
+YEAR_DAYS = 365
+HELD_OUT_DAYS = 180
+
+
+def expected_orders(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Purchase dates of each person and how many more are expected in the coming year.
+
+    A first model, learned without the latest ``HELD_OUT_DAYS`` days, is held against them.  The
+    model learned from all days is stored with that comparison as ``models/expected_orders``.
+    """
+    raw = load_raw_tables(spark, source_dir)
+    days = stored(expected.purchase_days(raw.orders, raw.customers), "purchase-days")
+    last_day = days.agg(F.max("date")).first()[0]
+    if last_day is None:
+        return spark.createDataFrame([], f"{PERSON} string, purchase_dates bigint, expected_orders double")
+    cut = last_day - timedelta(days=HELD_OUT_DAYS)
+    earlier = expected.histories(days, cut)
+    guessed = expected.with_expected(earlier, expected.learn_purchases(earlier), HELD_OUT_DAYS)
+    later = days.where(F.col("date") > F.lit(cut)).groupBy("person").agg(F.count("*").alias("dates"))
+    miss = F.col("expected_orders") - F.coalesce("dates", F.lit(0))
+    held_out = guessed.join(later, "person", "left").agg(
+        F.sum("expected_orders").alias("held_out_expected"), F.sum("dates").alias("held_out_bought"), F.avg(F.abs(miss)).alias("held_out_error")
+    )
+    persons = expected.histories(days, last_day)
+    learned = expected.learn_purchases(persons)
+    root, run = join(lake_dir or default_lake(spark), "models", "expected_orders", source_key(source_dir)), new_run_id()
+    write_run(held_out.withColumns({name: F.lit(value) for name, value in asdict(learned).items()}), root, run)
+    commit_run(spark, root, run)
+    return expected.with_expected(persons, learned, YEAR_DAYS).select(
+        F.col("person").alias(PERSON), (F.col("repeats") + 1).alias("purchase_dates"), "expected_orders"
+    )

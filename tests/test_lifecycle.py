@@ -12,6 +12,7 @@ import pytest
 from martlens.functions.selection import exact_percentiles
 from martlens.operators.lifecycle import order_status_funnel, seller_open_orders
 from martlens.operators.prices import price_change_effect
+from martlens.operators.profiling import preview_fact
 from martlens.sources.schemas import MARKET_ORDERS, ORDER_ITEMS
 
 START = datetime(2022, 1, 31, 12)
@@ -79,3 +80,12 @@ def test_previous_price_skips_unchanged_sales(spark):
         ),
         key=str,
     )
+
+
+@pytest.mark.parametrize("lines", [1, 4, 1000])
+def test_fact_preview_looks_on_until_lines_match(spark, lines):
+    sold = [(f"x{i}", "p", "s", "1") for i in range(30)] + [("a", "p", "s", "2")] * 3
+    known = orders(spark, [("a", 0, None, None, None), ("a", 1, None, None, None)])
+    assert {tuple(r)[0] for r in preview_fact(known, items(spark, sold), 5, lines).collect()} == {"a"}
+    assert preview_fact(known, items(spark, sold), 5, lines).count() == 5
+    assert preview_fact(known, items(spark, sold[:30]), 5, lines).count() == 0
