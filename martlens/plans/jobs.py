@@ -19,9 +19,12 @@ from martlens.operators import (
     lifecycle,
     model,
     persons,
+    places,
     prices,
     profiling,
     quality,
+    shipping,
+    worth,
 )
 from martlens.plans import extracts
 from martlens.sources.readers import RawTables, load_raw_tables
@@ -448,6 +451,36 @@ def price_change_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     return prices.price_change_effect(raw.orders, raw.items)
 
 
+# Shipping ----------------------------------------------------------------------------
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales of each seller, and how often lines were dispatched or delivered late."""
+    raw = _tables(spark, source_dir)
+    return shipping.seller_scorecard(raw.orders, raw.items)
+
+
+def freight_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight between states against revenue and weight."""
+    raw = _tables(spark, source_dir)
+    return shipping.freight_by_route(_fact(raw), raw.customers, raw.products, raw.sellers)
+
+
+# Persons over time -------------------------------------------------------------------
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons scored by how recently, how often and for how much they bought."""
+    raw = _tables(spark, source_dir)
+    return worth.customer_rfm_scores(persons.person_order_summary(_fact(raw), raw.orders, raw.customers))
+
+
+def person_place_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The places each person bought from, one row per stay."""
+    raw = _tables(spark, source_dir)
+    return places.person_place_history(raw.orders, raw.customers)
+
+
 # Journeys of buyers ------------------------------------------------------------------
 
 

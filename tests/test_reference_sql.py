@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from martlens.operators import categories, concentration, growth, lifecycle, model, persons, prices, profiling, quality
+from martlens.operators import categories, concentration, growth, lifecycle, model, persons, places, prices, profiling, quality, shipping, worth
 from martlens.plans import extracts, jobs
 from tests.compare import assert_same_bag, duckdb_over
 from tests.conftest import table_dir
@@ -73,6 +73,10 @@ CASES = {
     "order_status_funnel": lifecycle.ORDER_STATUS_FUNNEL_SQL,
     "seller_open_orders": lifecycle.SELLER_OPEN_ORDERS_SQL,
     "price_change_effect": prices.PRICE_CHANGE_EFFECT_SQL,
+    "seller_scorecard": shipping.SELLER_SCORECARD_SQL,
+    "freight_by_route": shipping.FREIGHT_BY_ROUTE_SQL,
+    "customer_rfm_scores": worth.CUSTOMER_RFM_SCORES_SQL,
+    "person_place_history": places.PERSON_PLACE_HISTORY_SQL,
 }
 
 TABLE_SETS = ("sf0.01", "odd")
