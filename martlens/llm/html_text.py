@@ -3,8 +3,11 @@
 Tags build a tree with the end tags that HTML lets authors omit.  An element is rendered
 when it closes: inline text joins its parent's line, blocks stand on lines of their own,
 list items get their marker and indentation, and the cells of a table are padded so that
-its columns line up.  What a browser hides leaves no text.  Elements wait on a stack, so
-the depth of a page is limited by memory alone.
+its columns line up, cells that span columns or rows included.  Where the last column would start
+beyond ``WIDEST`` characters, as in tables that lay out a page, nothing is padded: cells of one line
+share their row's line, others follow one another.  So the text stays in proportion to the page.
+What a browser hides leaves no text; style sheets count for the elements after them.  Elements
+wait on a stack, so the depth of a page is limited by memory alone.
 """
 
 from __future__ import annotations
@@ -17,8 +20,14 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from martlens.llm.page_styles import StyleSheets
 from martlens.sources.lake import join
 
+# A table is lined up if its last column starts within this many characters.
+WIDEST = 160
+# Columns up to which cells from rows above are taken into account.
+MOST_COLUMNS = 1000
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("annotation annotation-xml audio canvas datalist head iframe noscript object script style template title video".split())
 # What drawings only describe or define, and elements that show their children but no text of their own.
@@ -63,7 +72,7 @@ _PARAGRAPH = frozenset(("p",))
 _KEEPS_PARAGRAPH = frozenset(("td", "th", "caption", "button", "object"))
 
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
+_WHOLE_NUMBER = re.compile(r"\s*([+-]?\d{1,9})(?!\d)")
 
 
 @dataclass
@@ -74,11 +83,20 @@ class Block:
     spaced: bool = False
 
 
+@dataclass
+class Cell:
+    """Lines of a table cell, and the columns and rows that it spans."""
+
+    lines: list[str]
+    columns: int = 1
+    rows: int = 1
+
+
 @dataclass
 class Row:
-    """Cells of a table row, each a list of lines."""
+    """Cells of a table row."""
 
-    cells: list[list[str]] = field(default_factory=list)
+    cells: list[Cell] = field(default_factory=list)
 
 
 class Break:
@@ -98,8 +116,8 @@ class Element:
     tag: str
     hidden: bool = False
     items: int = 0
-    parts: list = field(default_factory=list)  # str, Break, Block, Row or, within a row, lists of lines
-    given: dict[str, str | None] = field(default_factory=dict)  # attributes, kept for selection lists only
+    parts: list = field(default_factory=list)  # str, Break, Block, Row or, within a row, Cell
+    given: dict[str, str | None] = field(default_factory=dict)  # attributes, kept for selection lists and cells only
 
 
 def lay_out(parts: list, keep_space: bool = False) -> list[str]:
@@ -138,18 +156,72 @@ def lay_out(parts: list, keep_space: bool = False) -> list[str]:
     return lines
 
 
+def whole_number(text: str | None, default: int) -> int:
+    """The whole number that an attribute starts with."""
+    found = _WHOLE_NUMBER.match(text or "")
+    return int(found[1]) if found else default
+
+
+def columns_of(rows: list[Row]) -> list[list[int]]:
+    """The column in which each cell starts, past cells that reach down from rows above."""
+    taken: dict[int, tuple[int, int]] = {}  # first column: the one after the cell, the row after it
+    starts = []
+    for number, row in enumerate(rows):
+        column, found = 0, []
+        for cell in row.cells:
+            while column < MOST_COLUMNS and column in taken and taken[column][1] > number:
+                column = taken[column][0]
+            found.append(column)
+            if cell.rows > 1:
+                taken[column] = (column + cell.columns, number + cell.rows)
+            column += cell.columns
+        starts.append(found)
+    return starts
+
+
 def align(rows: list[Row]) -> list[str]:
-    """Table rows as lines with every column as wide as its widest cell."""
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row.cells):
-            width = max(map(len, cell), default=0)
-            widths[i:] = [max(width, widths[i])] + widths[i + 1 :] if i < len(widths) else [width]
+    """Table rows as lines, each cell starting where its column does, unless that takes too much room."""
+    starts = columns_of(rows)
+    # Columns in which no cell starts take no room.
+    place = {column: i for i, column in enumerate(sorted({column for found in starts for column in found}))}
+    widths, spanning = [0] * len(place), []
+    for row, found in zip(rows, starts):
+        for i, (cell, column) in enumerate(zip(row.cells, found)):
+            width = max(map(len, cell.lines), default=0)
+            following = place[found[i + 1]] if i + 1 < len(found) else len(place)
+            if following - place[column] == 1 or cell.columns == 1:
+                widths[place[column]] = max(widths[place[column]], width)
+            elif following < len(place):
+                spanning.append((place[column], following, width))
+    if sum(widths[:-1]) + 2 * len(widths) > WIDEST + 2:
+        return unaligned(rows)
+    for first, following, width in spanning:
+        widths[following - 1] += max(0, width - sum(widths[first:following]) - 2 * (following - first - 1))
+    offsets = [0]
+    for width in widths:
+        offsets.append(offsets[-1] + width + 2)
+    if len(widths) > 1 and offsets[-2] > WIDEST:
+        return unaligned(rows)
     lines = []
+    for row, found in zip(rows, starts):
+        for i in range(max((len(cell.lines) for cell in row.cells), default=0)):
+            line = ""
+            for cell, column in zip(row.cells, found):
+                if i < len(cell.lines) and cell.lines[i]:
+                    line = line.ljust(offsets[place[column]]) + cell.lines[i]
+            lines.append(line.rstrip())
+    return lines
+
+
+def unaligned(rows: list[Row]) -> list[str]:
+    """Table rows without padding: one-line cells on one line, others one after another."""
+    lines: list[str] = []
     for row in rows:
-        for i in range(max(map(len, row.cells), default=0)):
-            cells = (cell[i] if i < len(cell) else "" for cell in row.cells)
-            lines.append("  ".join(cell.ljust(width) for cell, width in zip(cells, widths)).rstrip())
+        if all(len(cell.lines) < 2 for cell in row.cells):
+            lines.extend(filter(None, ["  ".join(cell.lines[0] for cell in row.cells if cell.lines)]))
+        else:
+            for cell in row.cells:
+                lines.extend(cell.lines)
     return lines
 
 
@@ -170,6 +242,7 @@ class PageRenderer(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._open = [Element("")]
         self._count: dict[str, int] = {}
+        self._styles = StyleSheets()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (self._open[-1].tag == "head" and tag not in IN_HEAD):
@@ -186,14 +259,18 @@ class PageRenderer(HTMLParser):
         if tag in VOID:
             return
         given = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in given or bool(_INVISIBLE.search(given.get("style") or ""))
+        hidden = tag in HIDDEN or "hidden" in given or self._styles.hide(tag, given)
         if tag in HIDDEN_IN_SVG and self._count.get("svg"):
             hidden = True
         if tag == "option":
             hidden = False  # a closed list shows its chosen option even so
         self._open.append(Element(tag, parent.hidden or hidden))
-        if tag in ("select", "option"):
+        if tag in ("select", "option") or tag in _CELLS:
             self._open[-1].given = given
+        elif tag == "ol":
+            self._open[-1].items = whole_number(given.get("start"), 1) - 1
+        elif tag == "li" and "value" in given:
+            parent.items = whole_number(given["value"], parent.items + 1) - 1
         elif tag == "optgroup" and parent.tag == "select":
             parent.parts.append(Option(given.get("label") or "", {"disabled": None}))
         self._count[tag] = self._count.get(tag, 0) + 1
@@ -218,6 +295,8 @@ class PageRenderer(HTMLParser):
         if self._open[-1].tag == "head" and data.strip(" \t\n\r\f"):
             self._end_open(_HEAD, frozenset())
         element = self._open[-1]
+        if element.tag == "style":
+            self._styles.read(data)
         if element.hidden or element.tag in SILENT:
             return
         if self._count.get("math") and not data.strip() and self._in_foreign():
@@ -248,10 +327,13 @@ class PageRenderer(HTMLParser):
     def _render(self, element: Element, parent: Element) -> None:
         tag, parts = element.tag, element.parts
         if tag in _CELLS:
-            parent.parts.append(Row([lay_out(parts)]) if parent.tag != "tr" else lay_out(parts))
+            columns, rows = (whole_number(element.given.get(name), 1) for name in ("colspan", "rowspan"))
+            # A row span of 0 reaches to the table's end.
+            cell = Cell(lay_out(parts), min(max(columns, 1), MOST_COLUMNS), rows if rows > 0 else 1 if rows else 65534)
+            parent.parts.append(cell if parent.tag == "tr" else Row([cell]))
         elif tag == "tr":
-            cells = [part for part in parts if isinstance(part, list)]
-            rest = [part for part in parts if not isinstance(part, list)]
+            cells = [part for part in parts if isinstance(part, Cell)]
+            rest = [part for part in parts if not isinstance(part, Cell)]
             parent.parts.extend([*rest, Row(cells)])
         elif tag == "table":
             rows = [part for part in parts if isinstance(part, Row)]

@@ -195,6 +195,38 @@ def test_page_text_of_formulas_drawings_and_lists():
     assert page_text("<select multiple><optgroup label=g><option>S<option>M</select>") == "g\nS\nM"
 
 
+def test_page_text_of_cells_that_span():
+    head = "<tr><th rowspan=2>Name<th colspan=2>Size<th>Note<tr><th>cm<th>inch"
+    assert page_text(f"<table>{head}<tr><td>Box<td>10<td>4<td>x<tr><td colspan=99>all of them</table>") == (
+        "Name  Size      Note\n      cm  inch\nBox   10  4     x\nall of them"
+    )
+    assert page_text("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>") == "a  b\n   c\n   d"
+    assert page_text("<table><tr><td colspan=2>a long heading<td>x<tr><td>a<td>b<td>y</table>") == "a long heading  x\na  b            y"
+
+
+def test_text_of_wide_tables_stays_in_proportion():
+    long = "word " * 5000
+    page = f"<table><tr><td>{long}<td>side" + "<tr><td>a<td>b" * 2000 + "</table>"
+    assert page_text(page) == "\n".join([f"{long.strip()}  side"] + ["a  b"] * 2000)
+    assert page_text(f"<table><tr><td>key<td>{long}<tr><td>k<td>v</table>") == f"key  {long.strip()}\nk    v"
+    assert page_text(f"<table><tr><td><p>{long}<p>two<td>side</table>") == f"{long.strip()}\n\ntwo\nside"
+    many = "<table>" + "<tr>" + "<td rowspan=3 colspan=1000>x" * 3000 + "<tr><td>y" * 3000 + "</table>"
+    assert len(page_text(many)) < len(many)
+
+
+def test_page_text_counts_lists_from_their_start():
+    assert page_text("<ol start=5><li>a<li>b<li value=9>c<li>d</ol>") == "5. a\n6. b\n9. c\n10. d"
+    assert page_text("<ol start=x><li>a</ol><ol start='-1'><li>b</ol>") == "1. a\n\n-1. b"
+
+
+def test_page_text_follows_style_sheets():
+    css = """@import "x"; .h, #gone , P.note{display:none} /* .a{display:none} */ .tab{display:none} .tab.on{display:block}
+    @media print { .b {display:none} } .menu{visibility:hidden} .open .menu{visibility:visible} .z .c{display:none} .i{display:none!important}"""
+    shown = "<p class='note'>1<div class=note>A</div><p class='x h'>2<p id=gone>3<p class=a>B<p class=b>C<p class=c>D"
+    more = "<p class=tab>4<p class='tab on'>E<p class=menu>F<p class=h style='display:block'>G<p class=i style='display:block'>5<p style='display: none'>6"
+    assert page_text(f"<style>{css}</style>{shown}{more}").split() == list("ABCDEFG")
+
+
 def test_pages_with_odd_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x"), (1, "u", "<p>x"), (None, None, None), (2, "", "")], "page_id bigint, url string, html string")
     assert sorted(r.text for r in extract_pages(pages.withColumn("text", pages["url"])).collect()) == ["", "", "x", "x"]
