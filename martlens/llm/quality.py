@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.llm.staging import documents
@@ -157,7 +157,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     """Learn from documents with a ``quality`` label outside the held-out fold.
 
     At most ``sample_rows`` documents of each class and about ``SAMPLE_CHARS``
-    characters, picked by a hash of the id, reach the driver.  Null labels and
+    characters, picked by a hash of the id, reach the driver; texts beyond that stay
+    in Spark, however long they are.  Null labels and
     ids are ignored; an id with both labels counts in both classes.
     """
     known = (
@@ -173,12 +174,11 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
     picks = picks.unionByName(known.where("quality = 0").orderBy("place", "doc_id").limit(sample_rows))
     texts = docs.select(docs["doc_id"].alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
     sample = texts.join(F.broadcast(picks), "doc_id").orderBy("place", "doc_id", "text").limit(2 * sample_rows)
+    before = Window.partitionBy("quality").orderBy("place", "doc_id", "text").rowsBetween(Window.unboundedPreceding, -1)
+    sample = sample.withColumn("before", F.coalesce(F.sum(F.char_length("text")).over(before), F.lit(0)))
     classes: dict[int, list[str]] = {1: [], 0: []}
-    chars = {1: 0, 0: 0}
-    for row in sample.toLocalIterator():
-        if chars[row["quality"]] < SAMPLE_CHARS // 2:
-            classes[row["quality"]].append(row["text"])
-            chars[row["quality"]] += len(row["text"])
+    for row in sample.where(F.col("before") < SAMPLE_CHARS // 2).orderBy("place", "doc_id", "text").collect():
+        classes[row["quality"]].append(row["text"])
     return fit_quality_model(classes[1], classes[0], totals.get(1, 0) / sum(totals.values()))
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from martlens.llm import quality
 from martlens.llm.byte_bpe import decode_documents, encode_documents, encoding
 from martlens.llm.html_text import extract_pages, page_text
 from martlens.llm.language_model import DISCOUNT, score_documents
@@ -167,6 +168,17 @@ def test_token_counts_match_plain_search(odd_docs, no_docs):
     assert token_counts(no_docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).count() == 0
 
 
+def test_long_labelled_texts_stay_in_spark(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "é" * 1000) for i in range(40)] + [(99, None)], "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) AS quality")
+    learned = []
+    monkeypatch.setattr(quality, "SAMPLE_CHARS", 5000)
+    monkeypatch.setattr(quality, "fit_quality_model", lambda good, bad, prior: learned.extend([good, bad]))
+    quality.learn_quality(docs, labels)
+    # Half of the characters for each class, and the text that reaches them is whole.
+    assert [sum(map(len, texts)) for texts in learned] == [3000, 3000]
+
+
 def test_page_text():
     html = """<head><title>No</title><script>var t="</p>"</script></head><h1>A  b</h1><p>One <b>bold</b>
       word<p>two<br>lines<div hidden>no<p>no</div><ul><li>x<li>y<ol><li>z</ol></ul>
