@@ -22,6 +22,7 @@ from martlens.sources.lake import (
     create_marker,
     default_lake,
     exists,
+    file_version,
     join,
     list_markers,
     new_run_id,
@@ -30,7 +31,7 @@ from martlens.sources.lake import (
     source_key,
     write_run,
 )
-from martlens.sources.readers import CSV_TEXT, RawTables, load_raw_tables, raw_tables, read_csv_table
+from martlens.sources.readers import CSV_TEXT, RawTables, load_raw_tables, raw_tables, read_csv_table, table_path
 from martlens.sources.schemas import FACT_ORDER_ITEMS, RAW_SCHEMAS
 
 RAW = "raw"
@@ -359,12 +360,14 @@ def incremental_fact_by_month(
     Staged but uncommitted months are never read, so a stop loses at most one
     write and leaves no partial or doubled month.  A later call builds only
     uncommitted months and those whose source rows have changed since, found by
-    comparing digests; their newest marker counts.  The month list comes from the
-    orders and is bounded by the calendar.
+    comparing digests; their newest marker counts.  If the source files are those of the
+    last finished call, it reads the committed months and nothing else.  The month list
+    comes from the orders and is bounded by the calendar.
     """
     lake = lake_dir or default_lake(spark)
     root = join(lake, ANALYTICS, "fact_order_items_by_month", source_key(source_dir))
-    markers = join(root, "_months")
+    markers, finished = join(root, "_months"), join(root, "_finished")
+    version = file_version(spark, *(table_path(source_dir, name) for name in ("market_orders", "order_items")))
     raw = load_raw_tables(spark, source_dir)
 
     def built(months: list[str]) -> DataFrame:
@@ -378,6 +381,8 @@ def incremental_fact_by_month(
         filled = [folder for folder in folders if folder]
         return list(newest), rows.parquet(*filled) if filled else spark.createDataFrame([], FACT_ORDER_ITEMS)
 
+    if [name.split("@")[1] for name in list_markers(spark, finished)][-1:] == [version]:
+        return stored()[1]
     months = {r["month"] for r in raw.orders.select(_month_key("order_purchase_timestamp").alias("month")).distinct().collect()}
     committed, fact = stored()
     changed = {digest[0] for digest in _month_digests(built(committed)) ^ _month_digests(fact)} if committed else set()
@@ -390,6 +395,7 @@ def incremental_fact_by_month(
         for month in to_commit:
             folder = join(staged, f"month_key={month}")
             create_marker(spark, join(markers, f"{month}@{run}"), folder if exists(spark, folder) else "")
+    create_marker(spark, join(finished, f"{new_run_id()}@{version}"))
     return stored()[1]
 
 
