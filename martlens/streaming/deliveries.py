@@ -117,11 +117,9 @@ def stream_orders_with_watermark(
         .where(bought.isNotNull())
         .select("order_id", month_start_midnight(bought).alias("month"), utc_instant(bought).alias("event_time"))
         .withWatermark("event_time", delay)
-        .dropDuplicates(["order_id", "event_time"])  # drops late rows, and forgets those behind the watermark
-        .select("month", "order_id")
-        .dropDuplicates(["month", "order_id"])
+        .dropDuplicates(["month", "order_id"])  # drops late rows too, as long as event_time is used below
         .groupBy("month")
-        .agg(F.count("order_id").alias("monthly_orders"))
+        .agg(F.count("order_id").alias("monthly_orders"), F.max("event_time").alias("latest"))
     )
     follow_deliveries(spark, source_dir, root, landing, monthly.writeStream.outputMode("complete").foreachBatch(result.write))
     return result.latest(schema).orderBy("month")
