@@ -21,13 +21,15 @@ DIM_CUSTOMERS_SQL = "SELECT DISTINCT customer_id, customer_unique_id, customer_c
 DIM_SELLERS_SQL = "SELECT DISTINCT seller_id, seller_city, seller_state FROM sellers"
 
 
-def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+def fact_order_items(items: DataFrame, orders: DataFrame, landed: bool = False) -> DataFrame:
     """Item lines with their order's customer id and purchase date; price becomes revenue.
 
     An inner equi-join on ``order_id``: Spark filters null keys before the
     shuffle, and adaptive execution splits a hot order id if one appears.
+    With ``landed``, the fact also has ``landed_at``, the later one of line and order.
     """
-    order_side = orders.select("order_id", "customer_id", "order_purchase_timestamp")
+    order_landed = [F.col("landed_at").alias("order_landed_at")] if landed else []
+    order_side = orders.select("order_id", "customer_id", "order_purchase_timestamp", *order_landed)
     return items.join(order_side, "order_id", "inner").select(
         "order_id",
         "product_id",
@@ -36,6 +38,7 @@ def fact_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
         purchase_date(F.col("order_purchase_timestamp")).alias("order_date"),
         F.col("price").alias("item_revenue"),
         "freight_value",
+        *([F.greatest("landed_at", "order_landed_at").alias("landed_at")] if landed else []),
     )
 
 

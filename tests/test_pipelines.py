@@ -131,6 +131,16 @@ def test_deliveries_resume_after_a_stop(spark, odd, scratch_dir, monkeypatch):
         assert_same_bag(report, con, refresh.REFRESH_FACT_WITH_ARRIVALS_SQL)
 
 
+def test_deliveries_rewrite_a_month_once(spark, odd, scratch_dir, monkeypatch):
+    path, _ = odd
+    writes, write = [], refresh._write_months
+    monkeypatch.setattr(refresh, "_write_months", lambda fact, root: writes.append(fact) or write(fact, root))
+    refresh.refresh_fact_with_arrivals(spark, path, lake_dir=scratch_dir)
+    assert len(writes) == 2  # all new rows, then the months that they changed
+    refresh.refresh_fact_with_arrivals(spark, path, lake_dir=scratch_dir)
+    assert len(writes) == 2
+
+
 def test_scores_beat_the_plain_share(spark, scratch_dir):
     # Made-up buyers: those who begin with "alpha" return after ten days, the others never.
     orders, items, customers = [], [], []
