@@ -22,6 +22,13 @@ def test_fullest_then_last_row_stays(spark):
     )
 
 
+def test_only_rows_of_conflicting_keys_are_compared(spark):
+    table = spark.createDataFrame([("a", None, "x"), ("a", "x", None), ("b", "x", "y"), ("b", "x", "y")], "id string, s string, t string")
+    left = set_aside(table, one_row_per_key(table, ["id"]), ["id"])
+    assert list(map(tuple, left.collect())) == [("a", None, "x", "conflicting_key")]
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("Join LeftSemi") == 2
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_kpis_match_sql_and_cleaned_tables_need_no_cleaning(spark, scratch_dir, tables):
     path = table_dir(tables)
