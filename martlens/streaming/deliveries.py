stream_orders_with_watermark: keep only the counted orders as state

Symptom: Nearly all CPU went into fixed work of the micro-batches, whatever the size of the order tables.
Evidence: Over 421,260 orders and 15 deliveries, each of 31 micro-batches saved a second state for the monthly totals and wrote its result as up to 12 files; that stage took about 1 s of CPU each time.
Fix: The stream keeps one state, the orders counted so far, and adds each batch's new orders to the stored monthly counts, in one file. A batch repeated after a stop now also brings the state up to date; before, such a restart failed. State now lies in a new folder, so the first run counts all orders anew.
Effect: at 1 GB of input CPU 2010 -> 1229 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3004 -> 1719 s, shuffle 1.26 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1980 -> 1182 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -106,22 +106,27 @@ def stream_orders_with_watermark(
     """Monthly distinct orders, without rows that arrive too late.
 
     A row is late if it was bought ``delay`` or more before the latest purchase of all earlier
-    deliveries.  An order that lands twice counts once per month.
+    deliveries.  An order that lands twice counts once per month.  The stream remembers which orders
+    were counted; each micro-batch adds its new ones to the stored counts.
     """
-    root = join(state_root(spark, source_dir, state_dir), f"orders_within_{delay.replace(' ', '_')}")
+    root = join(state_root(spark, source_dir, state_dir), f"orders_counted_within_{delay.replace(' ', '_')}")
     schema = StructType([StructField("month", TimestampNTZType()), StructField("monthly_orders", LongType())])
     landing, result = join(root, "landed"), BatchTable(spark, join(root, "result"))
     bought = F.col("order_purchase_timestamp")
-    monthly = (
+    orders = (
         delivered_orders(spark, source_dir, landing)
         .where(bought.isNotNull())
         .select("order_id", month_start_midnight(bought).alias("month"), utc_instant(bought).alias("event_time"))
         .withWatermark("event_time", delay)
-        .dropDuplicates(["month", "order_id"])  # drops late rows too, as long as event_time is used below
-        .groupBy("month")
-        .agg(F.count("order_id").alias("monthly_orders"), F.max("event_time").alias("latest"))
+        .dropDuplicates(["month", "order_id"])  # drops late rows too, as long as event_time is kept
     )
-    follow_deliveries(spark, source_dir, root, landing, monthly.writeStream.outputMode("complete").foreachBatch(result.write))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select("month", F.col("order_id").isNotNull().cast("bigint").alias("monthly_orders"))
+        totals = result.latest(schema).unionByName(new).groupBy("month").agg(F.sum("monthly_orders").alias("monthly_orders"))
+        result.write(totals.coalesce(1), batch_id)  # one row per month
+
+    follow_deliveries(spark, source_dir, root, landing, orders.writeStream.outputMode("append").foreachBatch(add))
     return result.latest(schema).orderBy("month")
 
 

@@ -63,7 +63,7 @@ class BatchTable:
 
     A micro-batch writes into a fresh folder and is committed by a marker named
     after its zero-padded batch id; a retried batch whose marker exists is
-    skipped, so a replay after a failure never doubles rows.
+    not written again, so a replay after a failure never doubles rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,6 +74,7 @@ class BatchTable:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         name = f"{batch_id:020d}"
         if exists(self.spark, join(self.markers, name)):
+            batch.write.format("noop").mode("overwrite").save()  # the stream's state must still move on
             return
         folder = join(self.root, f"{name}-{uuid.uuid4().hex[:8]}")
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(folder)

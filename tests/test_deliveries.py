@@ -74,6 +74,31 @@ def test_late_orders_are_dropped_by_delivery(spark, small_source):
     assert counts() == {1: 1, 2: 0, 3: 3, 4: 1}  # b counts in two months; March 4 is a week behind March 11
 
 
+def test_counted_orders_are_the_only_state(spark, small_source, monkeypatch):
+    streams, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda *args, **options: streams.append(start(*args, **options)) or streams[-1])
+    counts = deliveries.stream_orders_with_watermark(spark, small_source, state_dir=f"{small_source}/state")
+    assert len(counts.inputFiles()) == 1
+    assert {len(progress["stateOperators"]) for progress in streams[0].recentProgress} == {1}
+
+
+@pytest.mark.parametrize("written", [True, False])
+def test_a_stop_neither_recounts_nor_loses_orders(spark, small_source, monkeypatch, written):
+    write = deliveries.BatchTable.write
+
+    def stop_in_delivery(table, batch, batch_id):
+        if written or batch_id < 2:  # the first load, and the batch that moves the watermark on
+            write(table, batch, batch_id)
+        if batch_id == 2:
+            raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(deliveries.BatchTable, "write", stop_in_delivery)
+        deliveries.stream_orders_with_watermark(spark, small_source, state_dir=f"{small_source}/state")
+    found = deliveries.stream_orders_with_watermark(spark, small_source, state_dir=f"{small_source}/state").collect()
+    assert {row.month.month: row.monthly_orders for row in found} == {1: 1, 2: 0, 3: 3}
+
+
 def test_late_deliveries_are_reported_and_withdrawn(spark, small_source):
     def reports():
         found = deliveries.stream_late_deliveries(spark, small_source, state_dir=f"{small_source}/state").collect()
