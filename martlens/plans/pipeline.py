@@ -8,7 +8,7 @@ stop never reads a half-written run, and nothing is appended twice.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -259,11 +259,14 @@ def kpis_from_stored_model(spark: SparkSession, source_dir: str, lake_dir: str |
 # Dashboard files ---------------------------------------------------------------------
 
 
-def _write_extracts(spark: SparkSession, raw: RawTables, fact: DataFrame, products: DataFrame, out: str) -> dict[str, DataFrame]:
+def _write_extracts(
+    spark: SparkSession, raw: RawTables, fact: DataFrame, products: DataFrame, stage: str, out: str
+) -> dict[str, DataFrame]:
     """Write the five extracts as headed CSV files and return the text that the files hold.
 
     Each extract is small (one row per month, bucket or category) and is written
-    as a single ordered file in its own folder ``<extract>/<run id>/``.
+    as a single ordered file in its own folder ``<extract>/<run id>/``.  One query
+    computes them all into the staging folder, so that they share scans and shuffles.
     """
     run = new_run_id()
     frames = {
@@ -273,10 +276,16 @@ def _write_extracts(spark: SparkSession, raw: RawTables, fact: DataFrame, produc
         "category_repeat_extract": extracts.category_repeat_extract(fact, raw.orders, raw.customers, products),
         "category_pareto": extracts.category_pareto(fact, products),
     }
-    paths = {
-        name: write_run(df.coalesce(1), join(out, name), run, fmt="csv", header=True, **CSV_TEXT)
+    ordered = [
+        df.select(F.lit(name).alias("extract_name"), F.monotonically_increasing_id().alias("position"), "*")
         for name, df in frames.items()
-    }
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), ordered)
+    computed = spark.read.schema(together.schema).parquet(write_run(together, stage, "extracts"))
+    paths = {}
+    for name, df in frames.items():
+        rows = computed.where(F.col("extract_name") == name).coalesce(1).sortWithinPartitions("position").select(*df.columns)
+        paths[name] = write_run(rows, join(out, name), run, fmt="csv", header=True, **CSV_TEXT)
     for name in frames:
         commit_run(spark, join(out, name), run)
     reader = spark.read.options(header=True, multiLine=True, **CSV_TEXT)
@@ -300,7 +309,7 @@ def export_dashboard_extracts(
     stage = join(lake, "staging", new_run_id())
     fact = spark.read.parquet(write_run(star["fact_order_items"], stage, "fact_order_items"))
     products = spark.read.parquet(write_run(star["dim_products"], stage, "dim_products"))
-    written = _write_extracts(spark, raw, fact, products, export_dir or join(lake, EXPORTS))
+    written = _write_extracts(spark, raw, fact, products, stage, export_dir or join(lake, EXPORTS))
     counts = [
         frame.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("extract_name"), "row_count")
         for name, frame in written.items()
@@ -320,8 +329,8 @@ def extracts_from_csv(spark: SparkSession, csv_dir: str, lake_dir: str | None =
     raw = raw_tables({name: spark.read.parquet(path) for name, path in loaded.items()})
     stored = _write_layer(spark, lake, ANALYTICS, star_schema(raw))
     fact, products = (spark.read.parquet(stored[name]) for name in ("fact_order_items", "dim_products"))
-    values = []
-    for name, frame in _write_extracts(spark, raw, fact, products, join(lake, EXPORTS)).items():
+    stage, values = join(lake, "staging", new_run_id()), []
+    for name, frame in _write_extracts(spark, raw, fact, products, stage, join(lake, EXPORTS)).items():
         labels = 0 if name == "executive_kpis" else 1
         label = F.col(frame.columns[0]) if labels else F.lit(None).cast("string")
         cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in frame.columns[labels:]]

@@ -66,6 +66,25 @@ def test_export_keeps_order_labels_and_nulls(spark, odd, scratch_dir):
     assert shares == sorted(shares)
 
 
+def test_extracts_are_computed_together_and_keep_their_order(spark, odd, scratch_dir, monkeypatch):
+    write, read = pipeline.write_run, []
+
+    def watched(df, *args, fmt="parquet", **options):
+        read.extend(df.inputFiles() if fmt == "csv" else [])
+        return write(df, *args, fmt=fmt, **options)
+
+    monkeypatch.setattr(pipeline, "write_run", watched)
+    pipeline.export_dashboard_extracts(spark, odd[0], export_dir=join(scratch_dir, "exports"), lake_dir=scratch_dir)
+    assert read and all("/extracts/" in file for file in read), "no file scans the tables again"
+    raw = pipeline.load_raw_tables(spark, odd[0])
+    star = pipeline.star_schema(raw)
+    ordered = pipeline.extracts.category_repeat_extract(star["fact_order_items"], raw.orders, raw.customers, star["dim_products"])
+    (part,) = glob.glob(os.path.join(scratch_dir, "exports", "category_repeat_extract", "*", "part-*.csv"))
+    with open(part, encoding="utf-8", newline="") as handle:
+        written = [row[0] for row in csv.reader(handle)][1:]
+    assert written == [row[0] or "" for row in ordered.collect()]
+
+
 def test_incremental_fact_resumes_without_loss_or_doubling(spark, odd, scratch_dir, monkeypatch):
     path, con = odd
     committed, commit = [], pipeline.create_marker
